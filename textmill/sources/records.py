@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textmill.functions.bags import let
+
 DEFAULT_BLOCK_SIZE = 4096
 
 _STATE_TYPE = "struct<open:boolean,s_chunk:bigint,s_pos:int>"
@@ -113,28 +115,40 @@ def annotate_chunks(
         (ext if tail_len > 0 else F.col("content")).alias("ext"),
     )
 
-    parts = F.split(F.col("ext"), java_quote(start), -1)
-    starts_all = F.aggregate(
-        F.slice(parts, 1, F.size(parts) - 1),
-        F.struct(F.lit(-ls).alias("p"), F.array().cast("array<int>").alias("a")),
-        lambda acc, x: F.struct(
-            (acc["p"] + ls + F.length(x)).alias("p"),
-            F.concat(acc["a"], F.array(acc["p"] + ls + F.length(x))).alias("a"),
-        ),
-        lambda acc: acc["a"],
-    )
-    step3 = step2.withColumn("starts_all", starts_all).withColumn(
-        "starts", F.filter("starts_all", lambda p: p < F.length("content"))
-    )
-    recs = F.transform(
-        "starts",
-        lambda s, i: F.struct(
-            s.alias("s"),
-            (_locate(end, F.col("ext"), s + ls + 1) - 1).alias("e"),
-            F.try_element_at(F.col("starts_all"), i + 2).alias("nxt"),
-        ),
+    def starts_of(e: Column) -> Column:
+        parts = F.split(e, java_quote(start), -1)
+        return F.aggregate(
+            F.slice(parts, 1, F.size(parts) - 1),
+            F.struct(F.lit(-ls).alias("p"), F.array().cast("array<int>").alias("a")),
+            lambda acc, x: F.struct(
+                (acc["p"] + ls + F.length(x)).alias("p"),
+                F.concat(acc["a"], F.array(acc["p"] + ls + F.length(x))).alias("a"),
+            ),
+            lambda acc: acc["a"],
+        )
+
+    own_len = F.length("content")
+
+    def scan(e: Column) -> Column:
+        return let(
+            starts_of(e),
+            lambda sa: F.struct(
+                F.filter(sa, lambda p: p < own_len).alias("starts"),
+                F.transform(
+                    F.filter(sa, lambda p: p < own_len),
+                    lambda s, i: F.struct(
+                        s.alias("s"),
+                        (_locate(end, e, s + ls + 1) - 1).alias("e"),
+                        F.try_element_at(sa, i + 2).alias("nxt"),
+                    ),
+                ).alias("recs"),
+                (_locate(end, e, F.lit(1)) - 1).alias("first_end"),
+            ),
+        )
+
+    step4 = step2.select("*", let(F.col("ext"), scan).alias("_scan")).select(
+        *step2.columns, "_scan.starts", "_scan.recs", "_scan.first_end"
     )
-    step4 = step3.withColumn("recs", recs).withColumn("first_end", _locate(end, F.col("ext"), F.lit(1)) - 1)
     last = F.try_element_at(F.col("recs"), F.lit(-1))
     closed = F.struct(F.lit(False).alias("open"), F.lit(None).cast("bigint").alias("s_chunk"),
                       F.lit(None).cast("int").alias("s_pos"))
@@ -166,7 +180,7 @@ def annotate_chunks(
     return (
         step6.join(blk_state, ["dump_file", "blk"])
         .withColumn("entering", F.coalesce("state_in_blk", "carry"))
-        .drop("state_in_blk", "carry", "starts_all")
+        .drop("state_in_blk", "carry")
         .withColumn(
             "first_start",
             F.try_element_at(F.col("starts"), F.lit(1)),
