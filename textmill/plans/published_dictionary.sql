@@ -10,7 +10,7 @@ valid AS (SELECT term_id, term, df FROM wf
   WHERE term_id IN (SELECT term_id FROM wf GROUP BY term_id HAVING count(*) = 1)
     AND term IN (SELECT term FROM wf GROUP BY term HAVING count(*) = 1)),
 vsize AS (SELECT CAST(coalesce(max(term_id) + 1, 0) AS INTEGER) AS v FROM valid),
-last_bag AS (SELECT doc_id, arg_max(pairs, (file_name, row_no)) AS pairs FROM bag_files GROUP BY doc_id),
+last_bag AS (SELECT doc_id, arg_max(coalesce(pairs, []), (file_name, row_no)) AS pairs FROM bag_files GROUP BY doc_id),
 bag_pairs AS (
   SELECT doc_id, pairs[2 * i + 1] AS term_id, pairs[2 * i + 2] AS tf
   FROM last_bag, unnest(range(CAST(floor(coalesce(len(pairs), 0) / 2) AS BIGINT))) AS u(i)),
