@@ -8,10 +8,10 @@ order wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textmill.functions.bags import count_values, flatten_bag, flat_bag, summed_pairs
+from textmill.functions.bags import count_values, flat_bag, flatten_bag, let, summed_pairs
 from textmill.operators.encoding import BROADCAST_MAX_TERMS
 from textmill.plans import inputs
 from textmill.session import output_path, shared_dir
@@ -185,12 +185,14 @@ def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
             lambda e: (e["key"] >= 0) & (e["key"] < F.col("v")) & (e["value"] != 0),
         )
     )
-    return matrix.select(
-        "doc_id",
-        F.col("v").alias("size"),
-        F.transform(kept, lambda e: e["key"]).alias("indices"),
-        F.transform(kept, lambda e: e["value"].cast("double")).alias("values"),
+    parts = let(
+        kept,
+        lambda k: F.struct(
+            F.transform(k, lambda e: e["key"]).alias("indices"),
+            F.transform(k, lambda e: e["value"].cast("double")).alias("values"),
+        ),
     )
+    return matrix.select("doc_id", F.col("v").alias("size"), parts.alias("p")).select("doc_id", "size", "p.*")
 
 
 def _lookup_side(dictionary: DataFrame) -> DataFrame:
@@ -220,30 +222,51 @@ def top_terms_per_document(spark: SparkSession, folder: str, k: int = 5) -> Data
 # ---------------------------------------------------------------- validation
 
 
+def bag_defects(pairs: str = "pairs", v: str = "v") -> list[Column]:
+    """The six defect flags of a flat bag against a dictionary of ``v`` ids."""
+
+    def flags(a: Column) -> Column:
+        n = F.size(a)
+        ids = F.filter(
+            F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.when((i <= n) & (i % 2 == 1), F.element_at(a, i))),
+            lambda x: x.isNotNull(),
+        )
+        counts = F.filter(
+            F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.when((i <= n) & (i % 2 == 0), F.element_at(a, i))),
+            lambda x: x.isNotNull(),
+        )
+
+        def with_ids(ids_: Column) -> Column:
+            k = F.size(ids_)
+            return F.struct(
+                F.coalesce(n % 2 == 1, F.lit(False)).alias("odd_length"),
+                (F.size(F.array_distinct(ids_)) < k).alias("repeated_id"),
+                F.exists(
+                    F.sequence(F.lit(2), F.greatest(k, F.lit(2))),
+                    lambda i: (i <= k) & (F.element_at(ids_, i) < F.element_at(ids_, i - 1)),
+                ).alias("unsorted"),
+                F.exists(ids_, lambda x: (x < 0) | (x >= F.col(v))).alias("out_of_range"),
+                F.exists(counts, lambda c: c < 1).alias("bad_count"),
+            )
+
+        return let(ids, with_ids)
+
+    f = let(F.coalesce(F.col(pairs), F.array().cast("array<int>")), flags)
+    return [
+        F.col(pairs).isNull().alias("is_null"),
+        f["odd_length"].alias("odd_length"),
+        f["repeated_id"].alias("repeated_id"),
+        f["unsorted"].alias("unsorted"),
+        f["out_of_range"].alias("out_of_range"),
+        f["bad_count"].alias("bad_count"),
+    ]
+
+
 def bag_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Bag-of-words records with at least one defect, and which."""
     bags = _with_v(inputs.bag_files(spark, folder), published_dictionary(spark, folder))
-    a = F.col("pairs")
-    n = F.size(a)
-    half = F.floor(n / 2).cast("int")
-    ids_all = F.filter(F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.when(
-        (i <= n) & (i % 2 == 1), F.element_at(a, i))), lambda x: x.isNotNull())
-    counts = F.when(half <= 0, F.array().cast("array<int>")).otherwise(
-        F.transform(F.sequence(F.lit(0), half - 1), lambda i: F.element_at(a, 2 * i + 2))
-    )
-    flagged = bags.select(
-        *FILE_KEYS,
-        "doc_id",
-        a.isNull().alias("is_null"),
-        F.coalesce(n % 2 == 1, F.lit(False)).alias("odd_length"),
-        F.coalesce(F.size(F.array_distinct(ids_all)) < F.size(ids_all), F.lit(False)).alias("repeated_id"),
-        F.coalesce(
-            F.exists(F.sequence(F.lit(2), F.greatest(F.size(ids_all), F.lit(2))), lambda i: (i <= F.size(ids_all)) & (
-                F.element_at(ids_all, i) < F.element_at(ids_all, i - 1))),
-            F.lit(False),
-        ).alias("unsorted"),
-        F.coalesce(F.exists(ids_all, lambda x: (x < 0) | (x >= F.col("v"))), F.lit(False)).alias("out_of_range"),
-        F.coalesce(F.exists(counts, lambda c: c < 1), F.lit(False)).alias("bad_count"),
+    flagged = bags.select(*FILE_KEYS, "doc_id", F.struct(*bag_defects()).alias("f")).select(
+        *FILE_KEYS, "doc_id", "f.*"
     )
     any_flag = F.col("is_null") | F.col("odd_length") | F.col("repeated_id") | F.col("unsorted") | F.col(
         "out_of_range"
@@ -342,7 +365,7 @@ def remap_encoded_ids(spark: SparkSession, folder: str, out: str | None = None)
 
     out = out or output_path(spark, "remap_encoded_ids")
     old = published_dictionary(spark, folder)
-    new = dictionary_of(tokenized(spark, folder, "default"))
+    new = dictionary_of(tokenized(spark, folder, "default").select("tokens"))
     remapped = remap_ids(inputs.encoded_files(spark, folder), old, new, FILE_KEYS).checkpoint(eager=True)
     files.write_encoded(remapped, f"{out}/docs-encoded", extra=FILE_KEYS)
     return remapped

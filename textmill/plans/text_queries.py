@@ -28,6 +28,13 @@ def tokenized(spark: SparkSession, folder: str, analyser: str = "default") -> Da
     )
 
 
+def token_table(spark: SparkSession, folder: str, analyser: str = "default") -> DataFrame:
+    """:func:`tokenized`, materialised once in the shared folder for queries that
+    read the tokens twice (to fit a dictionary and then to encode with it)."""
+    shared_dir(spark)
+    return tokenized(spark, folder, analyser).checkpoint(eager=True)
+
+
 def _tokens_only(spark: SparkSession, folder: str, analyser: str) -> DataFrame:
     return tokenized(spark, folder, analyser).select(*RECORD_KEYS, "tokens")
 
@@ -108,7 +115,7 @@ def dictionary_tsv_write(spark: SparkSession, folder: str, out: str | None = Non
 
 def in_vocabulary_tokens(spark: SparkSession, folder: str, analyser: str = "default") -> DataFrame:
     """Each record's tokens that are dictionary terms, order and repeats kept."""
-    tokens = _tokens_only(spark, folder, analyser)
+    tokens = token_table(spark, folder, analyser).select(*RECORD_KEYS, "tokens")
     dictionary = dictionary_of(tokens)
     return keep_known(tokens, dictionary, RECORD_KEYS)
 
@@ -128,8 +135,7 @@ def encode_documents(
     a page id) under ``out``.
     """
     out = out or output_path(spark, f"encode_documents/{analyser}")
-    shared_dir(spark)
-    tokens = tokenized(spark, folder, analyser)
+    tokens = token_table(spark, folder, analyser)
     dictionary = dictionary_of(tokens)
     encoded = encoded_records(tokens, dictionary).checkpoint(eager=True)
     files.write_encoded(encoded, f"{out}/docs-encoded")
@@ -149,7 +155,7 @@ def write_quarantine(spark: SparkSession, folder: str, path: str) -> None:
 
 
 def _encoded_default(spark: SparkSession, folder: str) -> DataFrame:
-    tokens = tokenized(spark, folder, "default")
+    tokens = token_table(spark, folder, "default")
     return encoded_records(tokens, dictionary_of(tokens))
 
 
@@ -167,7 +173,7 @@ def bags_flat(spark: SparkSession, folder: str) -> DataFrame:
 
 def pages_without_known_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Records with a page id whose encoding is empty, with their token counts."""
-    tokens = tokenized(spark, folder, "default")
+    tokens = token_table(spark, folder, "default")
     encoded = encoded_records(tokens, dictionary_of(tokens))
     empty = encoded.where(F.size("term_ids") == 0).select(*RECORD_KEYS)
     sizes = tokens.select(*RECORD_KEYS, "doc_id", F.size("tokens").cast("bigint").alias("tokens"))

@@ -11,8 +11,11 @@ blocks of ``block_size`` consecutive chunk numbers; everything a chunk needs to
 know about the text before or after it (its byte offset, the first characters
 that follow it, and whether a record is open when it starts) is computed by a
 window inside its block plus a small per-block summary carried across blocks.
-A record that spans chunks is assembled from one piece per chunk, grouped by
-its start position, so only pieces of the same record meet in one group.
+The chunk text is shuffled once, by block; the per-chunk findings are written
+once to the shared folder and read by the later steps.  A record inside one
+chunk is cut out where it lies; a record that spans chunks is assembled from
+one piece per chunk, grouped by its start position, so only the pieces of
+the same record meet in one group.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmill.functions.bags import let
+from textmill.session import scratch_path
 
 DEFAULT_BLOCK_SIZE = 4096
 
@@ -37,79 +41,104 @@ def _locate(needle: str, hay: Column, pos: Column) -> Column:
     return F.call_function("locate", F.lit(needle), hay, pos)
 
 
-def _dedupe_in_blocks(chunks: DataFrame, block_size: int) -> tuple[DataFrame, Window]:
-    w = Window.partitionBy("dump_file", "blk").orderBy("chunk_no")
-    base = (
+def _with_block(chunks: DataFrame, block_size: int) -> DataFrame:
+    return (
         chunks.select("dump_file", "chunk_no", "content")
         .where(F.length("content") > 0)
         .withColumn("blk", F.floor(F.col("chunk_no") / F.lit(block_size)).cast("bigint"))
     )
-    dedup = (
-        base.withColumn("_prev", F.lag("chunk_no").over(w))
-        .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("chunk_no")))
-        .drop("_prev")
+
+
+def _block_info(chunks: DataFrame, tail_len: int, block_size: int) -> DataFrame:
+    """Per block: its byte offset in the file and the first characters after it.
+
+    Built from a projection without the chunk text, so only chunk numbers,
+    lengths and a few leading characters are shuffled.
+    """
+    heads = (
+        _with_block(chunks, block_size)
+        .select(
+            "dump_file",
+            "blk",
+            "chunk_no",
+            F.octet_length("content").alias("nbytes"),
+            F.substring("content", 1, max(tail_len, 1)).alias("head"),
+        )
+        .dropDuplicates(["dump_file", "chunk_no"])
+    )
+    blocks = heads.groupBy("dump_file", "blk").agg(
+        F.sum("nbytes").alias("blk_bytes"),
+        F.array_join(
+            F.transform(
+                F.slice(F.array_sort(F.collect_list(F.struct("chunk_no", "head"))), 1, max(tail_len, 1)),
+                lambda x: x["head"],
+            ),
+            "",
+        ).alias("blk_text"),
+    )
+    wb = Window.partitionBy("dump_file").orderBy("blk")
+    if tail_len > 0:
+        follow = F.array_join(
+            F.collect_list(F.substring("blk_text", 1, tail_len)).over(wb.rowsBetween(1, tail_len)), ""
+        )
+    else:
+        follow = F.lit("")
+    return blocks.select(
+        "dump_file",
+        "blk",
+        F.coalesce(F.sum("blk_bytes").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .cast("bigint")
+        .alias("blk_offset"),
+        follow.alias("blk_follow"),
     )
-    return dedup, w
 
 
-def annotate_chunks(
+def chunk_events(
     chunks: DataFrame,
     start: str = "<page>",
     end: str = "</page>",
     block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
-    """One row per distinct non-empty chunk with what the scan knows about it.
+    """One row per distinct non-empty chunk with the tags found in it.
 
-    Columns: dump_file, chunk_no, blk, content, chunk_byte (byte offset of the
+    Columns: dump_file, blk, chunk_no, content, chunk_byte (byte offset of the
     chunk in its file), ext (content plus the first characters after it),
-    starts (character positions of start tags that begin in the chunk),
-    recs (start, end and next start of each of them), first_end, out_state and
-    entering (the record state at the chunk start).
+    starts (character positions of the start tags that begin in the chunk),
+    recs (start, end and next start of each of them), first_end, out_state
+    (the record state the chunk leaves behind, null when it changes nothing)
+    and state_in_blk (the last state set by an earlier chunk of its block).
+    All windows share one partitioning by (dump_file, blk), so the chunk text
+    is shuffled once.
     """
     if not start or not end:
         raise ValueError("start and end tags must be non-empty")
-    ls, le = len(start), len(end)
-    tail_len = max(ls, le) - 1
-
-    dedup, w = _dedupe_in_blocks(chunks, block_size)
-    wb = Window.partitionBy("dump_file").orderBy("blk")
+    ls = len(start)
+    tail_len = max(len(start), len(end)) - 1
+    w = Window.partitionBy("dump_file", "blk").orderBy("chunk_no")
 
-    # Byte offsets and the text that follows each chunk, within its block.
+    base = _with_block(chunks, block_size)
+    dedup = (
+        base.withColumn("_prev", F.lag("chunk_no").over(w))
+        .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("chunk_no")))
+        .drop("_prev")
+    )
     if tail_len > 0:
         ahead = F.array_join(F.collect_list(F.substring("content", 1, tail_len)).over(w.rowsBetween(1, tail_len)), "")
     else:
         ahead = F.lit("")
     step1 = dedup.select(
         "*",
-        F.octet_length("content").alias("nbytes"),
         ahead.alias("ahead"),
         F.coalesce(F.sum(F.octet_length("content")).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .cast("bigint")
         .alias("byte_in_blk"),
     )
-    blocks = step1.groupBy("dump_file", "blk").agg(
-        F.sum("nbytes").alias("blk_bytes"),
-        F.min_by(F.substring(F.concat("content", "ahead"), 1, max(tail_len, 1)), "chunk_no").alias("blk_head"),
-    )
-    if tail_len > 0:
-        follow = F.array_join(F.collect_list("blk_head").over(wb.rowsBetween(1, tail_len)), "")
-    else:
-        follow = F.lit("")
-    blocks = blocks.select(
-        "dump_file",
-        "blk",
-        F.coalesce(F.sum("blk_bytes").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .cast("bigint")
-        .alias("blk_offset"),
-        follow.alias("blk_follow"),
-    )
-    joined = step1.join(blocks, ["dump_file", "blk"])
-
-    ext = F.concat(F.col("content"), F.substring(F.concat("ahead", "blk_follow"), 1, max(tail_len, 0)))
+    joined = step1.join(_block_info(chunks, tail_len, block_size), ["dump_file", "blk"])
+    ext = F.concat(F.col("content"), F.substring(F.concat("ahead", "blk_follow"), 1, tail_len))
     step2 = joined.select(
         "dump_file",
-        "chunk_no",
         "blk",
+        "chunk_no",
         "content",
         (F.col("blk_offset") + F.col("byte_in_blk")).alias("chunk_byte"),
         (ext if tail_len > 0 else F.col("content")).alias("ext"),
@@ -146,45 +175,66 @@ def annotate_chunks(
             ),
         )
 
-    step4 = step2.select("*", let(F.col("ext"), scan).alias("_scan")).select(
+    step3 = step2.select("*", let(F.col("ext"), scan).alias("_scan")).select(
         *step2.columns, "_scan.starts", "_scan.recs", "_scan.first_end"
     )
     last = F.try_element_at(F.col("recs"), F.lit(-1))
-    closed = F.struct(F.lit(False).alias("open"), F.lit(None).cast("bigint").alias("s_chunk"),
-                      F.lit(None).cast("int").alias("s_pos"))
+    closed = F.struct(
+        F.lit(False).alias("open"), F.lit(None).cast("bigint").alias("s_chunk"), F.lit(None).cast("int").alias("s_pos")
+    )
     out_state = (
         F.when(
             F.size("starts") > 0,
             F.when(
                 last["e"] < 0,
-                F.struct(F.lit(True).alias("open"), F.col("chunk_no").alias("s_chunk"), last["s"].cast("int").alias("s_pos")),
+                F.struct(
+                    F.lit(True).alias("open"), F.col("chunk_no").alias("s_chunk"), last["s"].cast("int").alias("s_pos")
+                ),
             ).otherwise(closed),
         )
         .when(F.col("first_end") >= 0, closed)
         .otherwise(F.lit(None).cast(_STATE_TYPE))
     )
-    step5 = step4.withColumn("out_state", out_state)
-
-    # Record state at each chunk start: the last state set before it, in its
-    # block or, failing that, in an earlier block of the same file.
+    step4 = step3.withColumn("out_state", out_state)
     in_blk = F.last("out_state", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    step6 = step5.withColumn("state_in_blk", in_blk)
-    blk_state = step6.groupBy("dump_file", "blk").agg(
-        F.max_by("out_state", F.when(F.col("out_state").isNotNull(), F.col("chunk_no"))).alias("blk_state")
-    )
-    blk_state = blk_state.select(
-        "dump_file",
-        "blk",
-        F.last("blk_state", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("carry"),
+    return step4.withColumn("state_in_blk", in_blk)
+
+
+def annotate_chunks(
+    chunks: DataFrame,
+    start: str = "<page>",
+    end: str = "</page>",
+    block_size: int = DEFAULT_BLOCK_SIZE,
+) -> DataFrame:
+    """:func:`chunk_events` plus ``entering``, the record state at each chunk start.
+
+    The events are written once to a table in the shared folder.  A chunk whose
+    block holds an earlier state change takes it from its own row; only the
+    chunks before the first change of their block look up the state carried
+    from earlier blocks, which is one small row per block.
+    """
+    spark = chunks.sparkSession
+    path = scratch_path(spark, "chunk-events")
+    chunk_events(chunks, start, end, block_size).write.parquet(path)
+    events = spark.read.parquet(path)
+
+    wb = Window.partitionBy("dump_file").orderBy("blk")
+    carry = (
+        events.select("dump_file", "blk", "chunk_no", "out_state")
+        .groupBy("dump_file", "blk")
+        .agg(F.max_by("out_state", F.when(F.col("out_state").isNotNull(), F.col("chunk_no"))).alias("blk_state"))
+        .select(
+            "dump_file",
+            "blk",
+            F.last("blk_state", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("entering"),
+        )
     )
+    known = events.where(F.col("state_in_blk").isNotNull()).withColumn("entering", F.col("state_in_blk"))
+    unknown = events.where(F.col("state_in_blk").isNull()).join(carry, ["dump_file", "blk"], "left")
     return (
-        step6.join(blk_state, ["dump_file", "blk"])
-        .withColumn("entering", F.coalesce("state_in_blk", "carry"))
-        .drop("state_in_blk", "carry")
-        .withColumn(
-            "first_start",
-            F.try_element_at(F.col("starts"), F.lit(1)),
-        )
+        known.unionByName(unknown)
+        .drop("state_in_blk")
+        .withColumn("first_start", F.try_element_at(F.col("starts"), F.lit(1)))
     )
 
 
