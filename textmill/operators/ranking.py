@@ -35,3 +35,19 @@ def dense_ids(df: DataFrame, order: list[Column], id_col: str = "id") -> DataFra
     return tagged.join(F.broadcast(offsets), "_pid").select(
         *cols, (F.col("_off") + local).alias(id_col)
     )
+
+
+def top_k_per_group(
+    df: DataFrame, group: list[str], order: list[Column], k: int, spread: Column, buckets: int = 64
+) -> DataFrame:
+    """The first ``k`` rows of each group in ``order`` (which must be total), with ``rank``.
+
+    Each group is first cut to its top ``k`` within ``buckets`` sub-groups chosen
+    by a hash of ``spread``, so a very large group is ranked by many tasks; the
+    final ranking sees at most ``buckets * k`` rows per group.
+    """
+    salted = df.withColumn("_b", F.pmod(F.xxhash64(spread), F.lit(buckets)))
+    first = Window.partitionBy(*group, "_b").orderBy(*order)
+    candidates = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k).drop("_r", "_b")
+    final = Window.partitionBy(*group).orderBy(*order)
+    return candidates.withColumn("rank", F.row_number().over(final).cast("int")).where(F.col("rank") <= k)

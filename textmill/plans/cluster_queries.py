@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.operators.kmeans import kmeans
+from textmill.operators.ranking import top_k_per_group
 from textmill.plans.feature_queries import _lookup_side, feature_vectors, published_dictionary
 
 
@@ -56,8 +57,9 @@ def cluster_top_terms(spark: SparkSession, folder: str, k: int = 20, seed: int =
             ((F.col("ctf") / F.col("ctot")) / (F.col("gtf") / F.col("gtot"))).alias("lift"),
         )
     )
-    w = Window.partitionBy("cluster").orderBy(F.col("lift").desc(), F.col("term_id").asc())
-    ranked = scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+    ranked = top_k_per_group(
+        scored, ["cluster"], [F.col("lift").desc(), F.col("term_id").asc()], top, F.col("term_id")
+    )
     return ranked.join(_lookup_side(published_dictionary(spark, folder)), "term_id", "left").select(
         "cluster", "rank", "term_id", "term", "docs", "lift"
     )

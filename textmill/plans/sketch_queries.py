@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textmill.functions import analysis as A
-from textmill.plans.text_queries import default_token_table
+from textmill.plans.text_queries import analyser_tokens, default_token_table, tokenized
 
 QUANTILES = (0.5, 0.9, 0.99)
 
@@ -21,7 +21,7 @@ def approx_distinct_terms(spark: SparkSession, folder: str, rsd: float = 0.01) -
     base = default_token_table(spark, folder)
     rows = None
     for analyser in A.ANALYSERS:
-        terms = base.select(F.explode(F.array_distinct(A.derive("tokens", analyser))).alias("term"))
+        terms = base.select(F.explode(F.array_distinct(analyser_tokens(base, analyser))).alias("term"))
         est = terms.agg(
             F.lit(analyser).alias("analyser"),
             F.approx_count_distinct("term", rsd).cast("double").alias("distinct_terms_est"),
@@ -32,7 +32,7 @@ def approx_distinct_terms(spark: SparkSession, folder: str, rsd: float = 0.01) -
 
 def approx_token_count_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Quantiles of the default token count per record (Greenwald-Khanna summaries)."""
-    base = default_token_table(spark, folder)
+    base = tokenized(spark, folder, "default")
     q = base.agg(
         F.percentile_approx(F.size("tokens"), list(QUANTILES), accuracy).alias("q")
     )
@@ -52,7 +52,7 @@ def approx_top_document_frequency(spark: SparkSession, folder: str, k: int = 100
     no task holds more than its share of the vocabulary plus ``k`` rows.  The
     counts returned are exact, which is within any error bound.
     """
-    base = default_token_table(spark, folder)
+    base = tokenized(spark, folder, "default")
     counts = (
         base.select(F.explode(F.array_distinct("tokens")).alias("term"))
         .groupBy("term")

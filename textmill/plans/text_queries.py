@@ -7,7 +7,7 @@ records, ranked by df descending and then by term, with dense ids from 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.functions import analysis as A
@@ -15,6 +15,7 @@ from textmill.functions import pages as P
 from textmill.functions.bags import count_values, flat_bag, value_counts
 from textmill.operators import dictionary as D
 from textmill.operators.encoding import dictionary_side, encode, keep_known
+from textmill.operators.ranking import top_k_per_group
 from textmill.plans import inputs
 from textmill.plans.inputs import RECORD_KEYS
 from textmill.session import output_path, shared_dir
@@ -241,9 +242,23 @@ def profile_tokens(tokens: DataFrame, analyser: str, df_threshold: int = D.DEFAU
 
 
 def default_token_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Default tokens of every record, materialised once for the analysers derived from them."""
+    """Default tokens and their stems for every record, materialised once so that
+    the four analysers derive from them without tokenising or stemming again."""
     shared_dir(spark)
-    return tokenized(spark, folder, "default").checkpoint(eager=True)
+    return with_stems(tokenized(spark, folder, "default")).checkpoint(eager=True)
+
+
+def with_stems(tokens: DataFrame) -> DataFrame:
+    """Add ``stems``, the Porter stems of ``tokens``."""
+    return tokens.withColumn("stems", A.stem_tokens("tokens"))
+
+
+def analyser_tokens(base: DataFrame, analyser: str):
+    """One analyser's tokens from a table holding default ``tokens`` and ``stems``."""
+    if analyser not in A.ANALYSERS:
+        raise ValueError(f"unknown analyser {analyser!r}")
+    col = F.col("stems") if analyser in ("stem", "stemStop") else F.col("tokens")
+    return A.drop_stop_words(col) if analyser in ("stop", "stemStop") else col
 
 
 def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,7 +266,7 @@ def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
     base = default_token_table(spark, folder)
     rows = None
     for analyser in A.ANALYSERS:
-        t = base.select(*RECORD_KEYS, "doc_id", A.derive("tokens", analyser).alias("tokens"))
+        t = base.select(*RECORD_KEYS, "doc_id", analyser_tokens(base, analyser).alias("tokens"))
         p = profile_tokens(t, analyser)
         rows = p if rows is None else rows.unionByName(p)
     return rows
@@ -267,12 +282,8 @@ def top_terms_per_category(spark: SparkSession, folder: str, k: int = 10) -> Dat
         "category", F.explode("terms").alias("term")
     )
     counts = pairs.groupBy("category", "term").agg(F.count(F.lit(1)).alias("df"))
-    w = Window.partitionBy("category").orderBy(F.col("df").desc(), F.col("term").asc())
-    return (
-        counts.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= k)
-        .select("category", "rank", "term", "df")
-    )
+    ranked = top_k_per_group(counts, ["category"], [F.col("df").desc(), F.col("term").asc()], k, F.col("term"))
+    return ranked.select("category", "rank", "term", "df")
 
 
 def store_tokens_default(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
