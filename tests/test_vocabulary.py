@@ -83,3 +83,16 @@ def test_dictionary_lines(spark):
     valid, quarantine = parse_dictionary_lines(df)
     assert sorted((r.term_id, r.term, r.df) for r in valid.collect()) == [(0, "the", 10), (6, "ox", 3)]
     assert sorted(r.line for r in quarantine.collect()) == sorted(lines[1:7])
+
+
+def test_pairs_writer_and_matrix_size(spark, tmp_path):
+    from textmill.plans.feature_queries import feature_matrix_size_job
+    from textmill.sources.files import write_bags, write_pairs_tsv
+
+    df = spark.createDataFrame([("b", 2), ("a", 5)], "k string, v int")
+    write_pairs_tsv(df, "k", "v", str(tmp_path / "pairs"), ["k"], line_numbers=True)
+    lines = [r.value for r in spark.read.text(str(tmp_path / "pairs")).collect()]
+    assert lines == ["0\ta\t5", "1\tb\t2"]
+    bags = spark.createDataFrame([(1, [0, 1]), (1, [2, 2]), (3, None)], "doc_id bigint, pairs array<int>")
+    write_bags(bags, str(tmp_path / "bags"))
+    assert feature_matrix_size_job(spark, str(tmp_path / "bags")).first().n_docs == 2

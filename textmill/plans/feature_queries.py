@@ -392,3 +392,8 @@ def dictionary_diff(spark: SparkSession, folder: str) -> DataFrame:
     return both.select("term", "old_id", "new_id", "old_df", "new_df", change.alias("change")).where(
         F.col("change").isNotNull()
     )
+
+
+def feature_matrix_size_job(spark: SparkSession, path: str) -> DataFrame:
+    """Load a bag-of-words folder and report the number of documents of its matrix."""
+    return load_feature_matrix_from(spark, path).agg(F.count(F.lit(1)).alias("n_docs"))
