@@ -102,7 +102,7 @@ def chunk_events(
     """One row per distinct non-empty chunk with the tags found in it.
 
     Columns: dump_file, blk, chunk_no, content, chunk_byte (byte offset of the
-    chunk in its file), ext (content plus the first characters after it),
+    chunk in its file), tail (the first characters after it),
     starts (character positions of the start tags that begin in the chunk),
     recs (start, end and next start of each of them), first_end, out_state
     (the record state the chunk leaves behind, null when it changes nothing)
@@ -134,14 +134,14 @@ def chunk_events(
         .alias("byte_in_blk"),
     )
     joined = step1.join(_block_info(chunks, tail_len, block_size), ["dump_file", "blk"])
-    ext = F.concat(F.col("content"), F.substring(F.concat("ahead", "blk_follow"), 1, tail_len))
+    tail = F.substring(F.concat("ahead", "blk_follow"), 1, tail_len) if tail_len > 0 else F.lit("")
     step2 = joined.select(
         "dump_file",
         "blk",
         "chunk_no",
         "content",
         (F.col("blk_offset") + F.col("byte_in_blk")).alias("chunk_byte"),
-        (ext if tail_len > 0 else F.col("content")).alias("ext"),
+        tail.alias("tail"),
     )
 
     def starts_of(e: Column) -> Column:
@@ -175,7 +175,7 @@ def chunk_events(
             ),
         )
 
-    step3 = step2.select("*", let(F.col("ext"), scan).alias("_scan")).select(
+    step3 = step2.select("*", let(F.concat("content", "tail"), scan).alias("_scan")).select(
         *step2.columns, "_scan.starts", "_scan.recs", "_scan.first_end"
     )
     last = F.try_element_at(F.col("recs"), F.lit(-1))
@@ -235,6 +235,7 @@ def annotate_chunks(
         known.unionByName(unknown)
         .drop("state_in_blk")
         .withColumn("first_start", F.try_element_at(F.col("starts"), F.lit(1)))
+        .withColumn("ext", F.concat("content", "tail"))
     )
 
 
