@@ -83,3 +83,35 @@ def test_stemmer_agrees_with_sqlite_on_corpus_words(spark):
     ref = _sqlite_stems(words)
     differ = [w for w in words if stem(w) != ref[w]]
     assert len(differ) <= len(words) * 0.01, differ[:20]
+
+
+def test_stem_analysers_follow_default_tokens(spark):
+    from textmill.plans import text_queries
+
+    folder = data_dir("sf0.001")
+    default = {(r.dump_file, r.end_offset): r.tokens for r in text_queries.tokens_default(spark, folder).collect()}
+    stems = {(r.dump_file, r.end_offset): r.tokens for r in text_queries.tokens_stem(spark, folder).collect()}
+    stem_stop = {(r.dump_file, r.end_offset): r.tokens for r in text_queries.tokens_stem_stop(spark, folder).collect()}
+    assert default.keys() == stems.keys() == stem_stop.keys()
+    for key, tokens in default.items():
+        assert stems[key] == [stem(t) for t in tokens]
+        assert stem_stop[key] == [s for s in (stem(t) for t in tokens) if s not in A.STOP_WORDS]
+
+
+def test_stem_groups_brute_force(spark):
+    from collections import defaultdict
+
+    from textmill.plans import text_queries
+
+    folder = data_dir("sf0.001")
+    records = [set(r.tokens) for r in text_queries.tokens_default(spark, folder).collect()]
+    surface = defaultdict(set)
+    for terms in records:
+        for t in terms:
+            surface[stem(t)].add(t)
+    expected = {}
+    for s, terms in surface.items():
+        if len(terms) >= 2:
+            expected[s] = (sorted(terms), sum(1 for rec in records if rec & terms))
+    got = {r.stem: (list(r.terms), r.df) for r in text_queries.stem_groups(spark, folder).collect()}
+    assert got == expected

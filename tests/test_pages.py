@@ -1,4 +1,4 @@
-"""Page fields from raw records (the reference's field patterns)."""
+"""Page fields read from raw records by their field patterns."""
 
 from __future__ import annotations
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from textmill.operators.kmeans import kmeans
 from textmill.operators.ranking import top_k_per_group
-from textmill.plans.feature_queries import _lookup_side, feature_vectors, published_dictionary
+from textmill.plans.feature_queries import lookup_side, feature_vectors, published_dictionary
 
 
 def unit_entries(vectors: DataFrame) -> DataFrame:
@@ -60,6 +60,6 @@ def cluster_top_terms(spark: SparkSession, folder: str, k: int = 20, seed: int =
     ranked = top_k_per_group(
         scored, ["cluster"], [F.col("lift").desc(), F.col("term_id").asc()], top, F.col("term_id")
     )
-    return ranked.join(_lookup_side(published_dictionary(spark, folder)), "term_id", "left").select(
+    return ranked.join(lookup_side(published_dictionary(spark, folder)), "term_id", "left").select(
         "cluster", "rank", "term_id", "term", "docs", "lift"
     )

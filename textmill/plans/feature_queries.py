@@ -195,7 +195,7 @@ def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return matrix.select("doc_id", F.col("v").alias("size"), parts.alias("p")).select("doc_id", "size", "p.*")
 
 
-def _lookup_side(dictionary: DataFrame) -> DataFrame:
+def lookup_side(dictionary: DataFrame) -> DataFrame:
     side = dictionary.select("term_id", "term")
     return F.broadcast(side) if dictionary.count() <= BROADCAST_MAX_TERMS else side
 
@@ -203,7 +203,7 @@ def _lookup_side(dictionary: DataFrame) -> DataFrame:
 def decode_bags(spark: SparkSession, folder: str) -> DataFrame:
     """The matrix's term ids with their published terms (null when unknown)."""
     entries = load_feature_matrix(spark, folder).select("doc_id", F.explode("features").alias("term_id", "tf"))
-    return entries.join(_lookup_side(published_dictionary(spark, folder)), "term_id", "left").select(
+    return entries.join(lookup_side(published_dictionary(spark, folder)), "term_id", "left").select(
         "doc_id", "term_id", "term", "tf"
     )
 

@@ -24,6 +24,7 @@ PAGE_STATEMENTS = (
     "document_frequency", "frequent_terms", "build_dictionary", "dictionary_tsv_write", "in_vocabulary_tokens",
     "encode_documents", "term_frequency", "bags_flat", "pages_without_known_terms", "ingest_dump_pages",
     "featurise_dump_default", "top_terms_per_category", "dump_file_scan_report", "store_tokens_default",
+    "revision_rows",
 )
 FILE_STATEMENTS = (
     "dictionary_tsv_read", "encoded_roundtrip", "bags_roundtrip", "feature_matrix_doc_count",
