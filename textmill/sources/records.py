@@ -309,14 +309,17 @@ def records_from_annotated(ann: DataFrame, start: str = "<page>", end: str = "</
         "dump_file",
         F.explode(F.filter(F.array(carry_piece, open_piece), lambda p: p.isNotNull())).alias("p"),
     ).select("dump_file", "p.*")
+    # Only pieces of records that close are gathered, so a start tag followed by
+    # a long stretch without tags never collects that stretch in one group.
+    key = ["dump_file", "s_chunk", "s_pos"]
+    closing = pieces.where("closing").select(*key)
     crossing = (
-        pieces.groupBy("dump_file", "s_chunk", "s_pos")
+        pieces.join(closing, key, "left_semi")
+        .groupBy(*key)
         .agg(
-            F.max(F.col("closing").cast("int")).alias("closed"),
             F.max("end_offset").alias("end_offset"),
             F.array_sort(F.collect_list(F.struct("seq", "piece"))).alias("ps"),
         )
-        .where(F.col("closed") == 1)
         .select(
             "dump_file",
             "end_offset",
