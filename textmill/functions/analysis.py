@@ -12,6 +12,8 @@ Arrow-batched pandas UDF that stems each distinct token once per batch.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -20,7 +22,10 @@ from pyspark.sql import types as T
 
 from textmill.functions import porter as _porter
 
+# Ship the stemmer and this module's UDF by value, so Python workers need not
+# import the package.
 cloudpickle.register_pickle_by_value(_porter)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Character classes of the default analyser.
 _L = r"A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{1FFF}\x{AC00}-\x{D7AF}"
