@@ -51,3 +51,21 @@ def test_scan_does_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert first == second
+
+
+def test_corpus_profile_agrees_with_the_queries(spark):
+    folder = data_dir("sf0.001")
+    profile = {r.analyser: r for r in text_queries.corpus_profile(spark, folder).collect()}
+    for analyser in ("default", "stemStop"):
+        tokens = text_queries.tokenized(spark, folder, analyser)
+        encoded = text_queries.encode_documents(spark, folder, analyser)
+        expected = (
+            tokens.count(),
+            tokens.select(F.sum(F.size("tokens"))).first()[0],
+            text_queries.document_frequency(spark, folder, analyser).count(),
+            text_queries.dictionary_of(tokens).count(),
+            encoded.select(F.coalesce(F.sum(F.size("term_ids")), F.lit(0))).first()[0],
+            encoded.where(F.size("term_ids") == 0).count(),
+        )
+        p = profile[analyser]
+        assert (p.records, p.tokens, p.distinct_terms, p.dictionary_terms, p.kept_tokens, p.empty_records) == expected
