@@ -7,14 +7,14 @@ names, hosts and acronyms, plain words, and single CJK characters, in that
 order of preference.  ``stem`` applies Porter's stemmer to every default
 token, ``stop`` drops English stop words, and ``stemStop`` stems first and then
 drops stop words.  All run JVM-side except the stemmer, which is an
-Arrow-batched pandas UDF that stems each distinct token once per batch.
+Arrow UDF that stems each distinct token of a batch once.
 """
 
 from __future__ import annotations
 
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -87,10 +87,10 @@ def drop_stop_words(tokens: Column | str, stop_words=STOP_WORDS) -> Column:
     return F.filter(_col(tokens), lambda t: ~F.array_contains(words, t))
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def stem_tokens(tokens: pd.Series) -> pd.Series:
-    """Porter stem of every token of an array column."""
-    return _porter.stem_arrays(tokens)
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def stem_tokens(tokens: pa.Array) -> pa.Array:
+    """Porter stem of every token of an array column (Arrow batches, each distinct token once)."""
+    return _porter.stem_list_array(tokens)
 
 
 def analyse(text: Column | str, analyser: str = "default") -> Column:

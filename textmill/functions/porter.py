@@ -178,20 +178,20 @@ def stem(word: str) -> str:
     return w
 
 
-def stem_arrays(batch):
-    """Stem every token of a pandas Series of token arrays, once per distinct token."""
-    memo: dict[str, str] = {}
-
-    def one(tokens):
-        if tokens is None:
-            return None
-        out = []
-        for t in tokens:
-            s = memo.get(t)
-            if s is None:
-                s = stem(t)
-                memo[t] = s
-            out.append(s)
-        return out
-
-    return batch.map(one)
+def stem_list_array(col):
+    """Stem a pyarrow list<string> array, each distinct token once.
+
+    The lists are flattened, dictionary-encoded, the dictionary is stemmed, and
+    the stems are taken back into the original list offsets; null lists stay null.
+    """
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    if isinstance(col, pa.ChunkedArray):
+        col = col.combine_chunks()
+    encoded = pc.dictionary_encode(pc.list_flatten(col))
+    if isinstance(encoded, pa.ChunkedArray):
+        encoded = encoded.combine_chunks()
+    stems = pa.array([stem(w) for w in encoded.dictionary.to_pylist()], type=pa.string())
+    offsets = pc.subtract(col.offsets, col.offsets[0])
+    return pa.ListArray.from_arrays(offsets, stems.take(encoded.indices), mask=col.is_null())
