@@ -8,7 +8,7 @@ located AS (
          coalesce(sum(strlen(part)) OVER (PARTITION BY dump_file ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
   FROM parts),
 records AS (
-  SELECT dump_file, before + i * 6 + strlen(substring(part, 1, e + 6)) AS end_offset, '<page>' || substring(part, 1, e + 6) AS record
+  SELECT dump_file, CAST(before + i * 6 + strlen(substring(part, 1, e + 6)) AS BIGINT) AS end_offset, '<page>' || substring(part, 1, e + 6) AS record
   FROM located WHERE i > 0 AND e > 0),
 pages AS (
   SELECT dump_file, end_offset, record,
