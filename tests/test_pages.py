@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from textmill.functions import pages as P
 
+# Made-up page records for the test, some with missing or malformed fields.
 RECORDS = [
     "<page><title>Lion</title><id>12</id><revision><id>900</id><timestamp>2012-01-04T10:00:00Z</timestamp>"
     "<contributor><username>Ann</username><id>7</id></contributor><text>[[Category:Cats|Lion]] [[Category:Africa]] "

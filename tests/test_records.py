@@ -26,6 +26,7 @@ def expected_records(files: dict[str, str], start: str, end: str) -> set:
     return out
 
 
+# Made-up dump files for the test, including cut fragments and malformed tags.
 FILES = {
     "a.xml": "<mediawiki><siteinfo>x</siteinfo>\n  <page><title>Ünïcode 東京</title><id>1</id></page>\n"
     "  <page><title>B</title><id>2</id><text>tail &amp; more</text></page>\n</mediawiki>",

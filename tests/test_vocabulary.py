@@ -10,6 +10,7 @@ from textmill.operators.dictionary import build_dictionary
 from textmill.operators.encoding import encode
 from textmill.plans.feature_queries import feature_matrix, parse_dictionary_lines
 
+# A made-up corpus for the test.
 CORPUS = [(1, "The cat saw the dog"), (2, "the dog ran"), (3, "Cat the cat CAT"), (4, "zebra zebra"), (5, "")]
 
 
