@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from textmill.sources.records import scan_records
 
@@ -66,3 +68,20 @@ def test_other_tags(spark):
 def test_no_records(spark):
     df = spark.createDataFrame([("f", 0, None, '<page a="1">x</page>'), ("g", 0, None, "<page><id>1</id>")], SCHEMA)
     assert scan_records(df).count() == 0
+
+# Made-up texts for the test: fragments of tags, words and non-ASCII letters in random order.
+PIECES = ["<page>", "</page>", "<pa", "ge>", "</", "x", "é", "東", " ", "\n", "<id>7</id>", "<page a=\"1\">"]
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    parts=st.lists(st.sampled_from(PIECES), min_size=0, max_size=40),
+    cuts=st.lists(st.integers(min_value=1, max_value=400), max_size=12),
+    block=st.sampled_from([1, 2, 4096]),
+)
+def test_scan_matches_direct_reading(spark, parts, cuts, block):
+    text = "".join(parts)
+    points = sorted({0, len(text)} | {c for c in cuts if c < len(text)})
+    rows = [("f", i, None, text[a:b]) for i, (a, b) in enumerate(zip(points, points[1:]))] or [("f", 0, None, "")]
+    got = {tuple(r) for r in scan_records(spark.createDataFrame(rows, SCHEMA), block_size=block).collect()}
+    assert got == expected_records({"f": text}, "<page>", "</page>")
