@@ -10,7 +10,8 @@ The scan never gathers a whole file in one task.  Chunks are grouped into
 blocks of ``block_size`` consecutive chunk numbers; everything a chunk needs to
 know about the text before or after it (its byte offset, the first characters
 that follow it, and whether a record is open when it starts) is computed by a
-window inside its block plus a small per-block summary carried across blocks.
+window inside its block plus a small per-block summary carried across blocks,
+itself in groups of blocks, so no window ever spans a whole file.
 The chunk text is shuffled once, by block; the per-chunk findings are written
 once to the shared folder and read by the later steps.  A record inside one
 chunk is cut out where it lies; a record that spans chunks is assembled from
@@ -49,6 +50,62 @@ def _with_block(chunks: DataFrame, block_size: int) -> DataFrame:
     )
 
 
+def _carry_blocks(
+    blocks: DataFrame,
+    tail_len: int,
+    group_size: int,
+    bytes_col: str | None = None,
+    head_col: str | None = None,
+    state_col: str | None = None,
+) -> DataFrame:
+    """Carry per-block values along a file in two levels.
+
+    For each ``(dump_file, blk)`` row: ``offset``, the sum of ``bytes_col`` over
+    earlier blocks; ``follow``, the first ``tail_len`` characters of the text
+    after the block, given each block's leading characters in ``head_col``; and
+    ``carry``, the last non-null ``state_col`` of an earlier block.  Blocks are
+    grouped ``group_size`` at a time; windows run inside a group, and one row
+    per group is carried across groups, so no window holds a whole file.
+    """
+    t = max(tail_len, 1)
+    g = blocks.withColumn("grp", F.floor(F.col("blk") / F.lit(group_size)).cast("bigint"))
+    w = Window.partitionBy("dump_file", "grp").orderBy("blk")
+    wg = Window.partitionBy("dump_file").orderBy("grp")
+    before = (Window.unboundedPreceding, -1)
+    inner = [F.col("dump_file"), F.col("blk"), F.col("grp")] + [F.col(c) for c in (bytes_col, head_col, state_col) if c]
+    per_group = []
+    outer = [F.col("dump_file"), F.col("grp")]
+    if bytes_col:
+        inner.append(F.coalesce(F.sum(bytes_col).over(w.rowsBetween(*before)), F.lit(0)).alias("_pre"))
+        per_group.append(F.sum(bytes_col).alias("_g_bytes"))
+        outer.append(F.coalesce(F.sum("_g_bytes").over(wg.rowsBetween(*before)), F.lit(0)).alias("_g_pre"))
+    if head_col:
+        fol = F.array_join(F.collect_list(F.substring(head_col, 1, t)).over(w.rowsBetween(1, t)), "")
+        inner.append(fol.alias("_fol"))
+        per_group.append(
+            F.min_by(F.substring(F.concat(F.substring(head_col, 1, t), "_fol"), 1, t), "blk").alias("_g_head")
+        )
+        outer.append(F.array_join(F.collect_list("_g_head").over(wg.rowsBetween(1, t)), "").alias("_g_fol"))
+    if state_col:
+        inner.append(F.last(state_col, ignorenulls=True).over(w.rowsBetween(*before)).alias("_st"))
+        per_group.append(
+            F.max_by(state_col, F.when(F.col(state_col).isNotNull(), F.col("blk"))).alias("_g_state")
+        )
+        outer.append(F.last("_g_state", ignorenulls=True).over(wg.rowsBetween(*before)).alias("_g_carry"))
+    windowed = g.select(*inner)
+    groups = windowed.groupBy("dump_file", "grp").agg(*per_group).select(*outer)
+    joined = windowed.join(groups, ["dump_file", "grp"])
+    out = [F.col("dump_file"), F.col("blk")]
+    if bytes_col:
+        out.append((F.col("_pre") + F.col("_g_pre")).cast("bigint").alias("offset"))
+    if head_col:
+        follow = F.substring(F.concat("_fol", "_g_fol"), 1, tail_len) if tail_len > 0 else F.lit("")
+        out.append(follow.alias("follow"))
+    if state_col:
+        out.append(F.coalesce("_st", "_g_carry").alias("carry"))
+    return joined.select(*out)
+
+
 def _block_info(chunks: DataFrame, tail_len: int, block_size: int) -> DataFrame:
     """Per block: its byte offset in the file and the first characters after it.
 
@@ -76,20 +133,8 @@ def _block_info(chunks: DataFrame, tail_len: int, block_size: int) -> DataFrame:
             "",
         ).alias("blk_text"),
     )
-    wb = Window.partitionBy("dump_file").orderBy("blk")
-    if tail_len > 0:
-        follow = F.array_join(
-            F.collect_list(F.substring("blk_text", 1, tail_len)).over(wb.rowsBetween(1, tail_len)), ""
-        )
-    else:
-        follow = F.lit("")
-    return blocks.select(
-        "dump_file",
-        "blk",
-        F.coalesce(F.sum("blk_bytes").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .cast("bigint")
-        .alias("blk_offset"),
-        follow.alias("blk_follow"),
+    return _carry_blocks(blocks, tail_len, block_size, bytes_col="blk_bytes", head_col="blk_text").select(
+        "dump_file", "blk", F.col("offset").alias("blk_offset"), F.col("follow").alias("blk_follow")
     )
 
 
@@ -218,16 +263,13 @@ def annotate_chunks(
     chunk_events(chunks, start, end, block_size).write.parquet(path)
     events = spark.read.parquet(path)
 
-    wb = Window.partitionBy("dump_file").orderBy("blk")
-    carry = (
+    blk_states = (
         events.select("dump_file", "blk", "chunk_no", "out_state")
         .groupBy("dump_file", "blk")
         .agg(F.max_by("out_state", F.when(F.col("out_state").isNotNull(), F.col("chunk_no"))).alias("blk_state"))
-        .select(
-            "dump_file",
-            "blk",
-            F.last("blk_state", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("entering"),
-        )
+    )
+    carry = _carry_blocks(blk_states, 0, block_size, state_col="blk_state").select(
+        "dump_file", "blk", F.col("carry").alias("entering")
     )
     known = events.where(F.col("state_in_blk").isNotNull()).withColumn("entering", F.col("state_in_blk"))
     unknown = events.where(F.col("state_in_blk").isNull()).join(carry, ["dump_file", "blk"], "left")
