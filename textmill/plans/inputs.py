@@ -6,10 +6,8 @@ A table folder holds one Parquet dataset per table, ``<folder>/<name>.parquet``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textmill.functions import pages as P
 from textmill.sources.chunks import read_chunks
 from textmill.sources.records import scan_records
 
@@ -49,16 +47,6 @@ def records(spark: SparkSession, folder: str, start: str = "<page>", end: str =
     return scan_records(chunks(spark, folder), start, end)
 
 
-def page_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Records with their page fields and revision count."""
-    return records(spark, folder).select(
-        *RECORD_KEYS,
-        F.col("record"),
-        *P.page_fields("record"),
-        P.revision_count("record").alias("revisions"),
-    )
-
-
 def page_store(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PAGE_STORE_SCHEMA).parquet(table_path(folder, "page_store"))
 
