@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmill.llm.supervision import best_cut, labelled_sample, score_column, shifted, sigmoid
-from textmill.llm.wordbatch import buffer_of, from_bytes, hash_strings, is_space, split_words, text_column, window_hashes
+from textmill.llm.wordbatch import buffer_of, from_bytes, hash_strings, is_space, split_by_bytes, split_words, text_column, window_hashes
 
 STEPS, RATE, PENALTY = 150, 0.1, 1e-3
 # Steps in which a share counts: above each of these a further weight applies.
@@ -140,8 +140,12 @@ def train(batch: pa.RecordBatch, y: np.ndarray, weight: np.ndarray) -> Model:
     The gradient of a weight is its observed minus its expected total, the latter from the
     marginals; each document counts as much as any other, whatever its number of lines.
     """
-    lines = lines_of(batch)
-    if not len(lines.length) or y.min() == y.max():
+    parts = [lines_of(part) for part in split_by_bytes(batch, "text")]
+    if not any(len(part.length) for part in parts):
+        return Model(np.zeros(0), 0.0, 0.0)
+    lines = Lines(np.concatenate([p.measures for p in parts if len(p.length)]), np.concatenate([p.length for p in parts]),
+                  np.cumsum(np.concatenate([np.zeros(1, np.int64), *(np.diff(p.start) for p in parts)])))
+    if y.min() == y.max():
         return Model(np.zeros(lines.measures.shape[1]), 0.0, -5.0 if len(y) and y[0] == 1 else 0.0)
     owner = np.repeat(np.arange(len(y)), np.diff(lines.start))
     label = y[owner]

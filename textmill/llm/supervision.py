@@ -25,11 +25,15 @@ def labelled_sample(
     a text, an id or a label are left out.
     """
     truth = labels.select("doc_id", F.col(label).alias("label")).where("label in (0, 1)")
-    known = docs.select("doc_id", "text").where(F.length("text") <= max_chars).join(truth, "doc_id")
     shares = {r["label"]: r["count"] for r in truth.groupBy("label").count().collect()}
-    parts = [known.where(F.col("label") == c).orderBy(F.xxhash64("doc_id"), "text").limit(per_class)
-             .select("text", F.col("label").cast("int").alias("label")).toArrow() for c in (0, 1)]
-    table = pa.concat_tables(parts).combine_chunks()
+    sized = docs.select("doc_id", F.length("text").alias("chars")).where(F.col("chars") <= max_chars)
+    known = sized.select("doc_id").join(truth, "doc_id").distinct()
+    first, second = (known.where(F.col("label") == c).orderBy(F.xxhash64("doc_id")).limit(per_class) for c in (0, 1))
+    # Texts join the chosen ids, which are few, so that no more texts than needed travel.
+    chosen = docs.select("doc_id", "text").where(F.length("text") <= max_chars).join(
+        F.broadcast(first.union(second)), "doc_id").dropDuplicates(["doc_id", "label"])
+    table = chosen.select("doc_id", "text", F.col("label").cast("int").alias("label")).toArrow().sort_by("doc_id")
+    table = table.combine_chunks()
     y = table["label"].to_numpy().astype(float)
     weight = np.ones(len(y))
     for c in (0, 1):

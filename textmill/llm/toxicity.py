@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from textmill.llm.supervision import best_cut, labelled_sample, score_column, shifted, sigmoid
-from textmill.llm.wordbatch import hash_strings, split_words, text_column
+from textmill.llm.wordbatch import hash_strings, split_by_bytes, split_words, text_column
 
 BUCKETS, DIMENSIONS, FILTERS, WIDTHS = 1 << 17, 8, 8, (1, 2, 3)
 EPOCHS, BATCH, RATE, DROPPED_WORDS = 5, 64, 0.02, 0.3
@@ -102,6 +102,13 @@ class Model:
         return shifted(self.logits(c), self.cuts[c.language])
 
 
+def _joined(parts: list[Coded]) -> Coded:
+    sizes = np.concatenate([np.zeros(1, np.int64), *(np.diff(p.start) for p in parts)])
+    empty = np.zeros(0, np.int64)
+    return Coded(np.concatenate([empty, *(p.buckets for p in parts)]), np.cumsum(sizes),
+                 np.concatenate([empty, *(p.language for p in parts)]))
+
+
 def _take(c: Coded, rows: np.ndarray) -> Coded:
     sizes = np.diff(c.start)[rows]
     start = np.concatenate(([0], np.cumsum(sizes)))
@@ -112,7 +119,7 @@ def _take(c: Coded, rows: np.ndarray) -> Coded:
 def train(batch: pa.RecordBatch, y: np.ndarray, weight: np.ndarray, seed: int = 0) -> Model:
     """Fit by Adam on the weighted log loss; embeddings start from each bucket's log odds."""
     rng = np.random.default_rng(seed)
-    c = coded(batch)
+    c = _joined([coded(part) for part in split_by_bytes(batch, "text")])
     owner = np.repeat(np.arange(len(y)), np.diff(c.start))
     pairs = np.unique(owner * BUCKETS + c.buckets) if len(owner) else np.zeros(0, np.int64)
     by_class = [np.bincount(pairs[y[pairs // BUCKETS] == k] % BUCKETS, minlength=BUCKETS) for k in (0, 1)]
@@ -171,7 +178,7 @@ def train(batch: pa.RecordBatch, y: np.ndarray, weight: np.ndarray, seed: int =
             np.add.at(total, inverse, np.concatenate(grads).astype(np.float32))
             adam("e", embedding, total, rows_)
             embedding[rows_] *= trained[rows_]
-    logits = model.logits(c)
+    logits = np.concatenate([model.logits(_take(c, rows)) for rows in np.array_split(np.arange(len(y)), len(y) // 500 + 1)])
     model.cuts[:] = best_cut(logits, y, weight)
     for k in range(len(LANGUAGES)):
         own = c.language == k
