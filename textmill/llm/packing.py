@@ -9,6 +9,7 @@ task is left.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from textmill.llm.tables import saved
 from textmill.llm.wordbatch import split_by_bytes, split_words, text_column
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 PIECES_PER_TASK = 200_000
 MERGED_TASKS = 8
 # Bins with at most this share free are final.
@@ -57,6 +58,7 @@ def pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int) ->
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         tokenizer = Tokenizer.from_str(tokenizer_json)
         for batch in batches:
             for part in split_by_bytes(batch, "text", SLICE_BYTES):

@@ -8,7 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm import line_quality, near_duplicates, packing, toxicity
+from textmill.llm import (
+    byte_pairs, language_model, line_quality, near_duplicates, packing, quality_rules, text_search, token_counts, toxicity,
+    web_archive,
+)
 from textmill.llm.tables import fold
 
 
@@ -27,6 +30,19 @@ def _scored(documents: DataFrame, held_out, score) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of those outside the held-out seventh."""
+    scores = language_model.text_scores(_documents(spark, folder), ~fold(F.col("doc_id"), 7, 2))
+    return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents by BM25 for each document whose id is a multiple of 50."""
+    documents = _documents(spark, folder)
+    queries = documents.where("doc_id % 50 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    return text_search.top_documents(documents, queries)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learnt from labels outside the held-out fifth."""
     documents, held_out = _documents(spark, folder), fold(F.col("doc_id"), 5, 0)
@@ -41,6 +57,32 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return _scored(documents, held_out, toxicity.toxicity(documents, labels))
 
 
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text measures of every document and the verdict of the weakly supervised rules."""
+    return quality_rules.quality_verdicts(_documents(spark, folder)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "probability")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page written to WARC bundles and read back."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    place = web_archive.archive_folder(pages)
+    return web_archive.read_archive(web_archive.write_archive(pages, place), place).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded and decoded with the byte-level vocabulary."""
+    return byte_pairs.encoding_digests(_documents(spark, folder), tokenizer_json("byte_bpe_50k.json"))
+
+
+def redacted_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of every document before and after its e-mail and internet addresses are removed."""
+    tokenizer = tokenizer_json("byte_bpe_50k.json")
+    state = token_counts.counted(_documents(spark, folder), tokenizer, token_counts.redactions(F.col("text")))
+    return token_counts.recounted(state, tokenizer).select("doc_id", "n_edits", "n_tokens", "new_tokens", "encoded_tokens")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of at most 4096 tokens."""
     return packing.packed_sequences(_documents(spark, folder), tokenizer_json("word_bpe_49k.json"))

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _MIX1, _MIX2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _SHIFTS = tuple(np.uint64(s) for s in (30, 27, 31))
 _POWER = np.uint64(0x9E3779B97F4A7C15)
@@ -45,6 +45,7 @@ def split_by_bytes(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES)
     cuts = np.concatenate(([0], np.flatnonzero(np.diff(group)) + 1, [batch.num_rows]))
     for a, b in zip(cuts[:-1], cuts[1:]):
         yield batch.slice(int(a), int(b - a))
+        pa.default_memory_pool().release_unused()
 
 
 def text_column(batch: pa.RecordBatch, column: str = "text") -> pa.Array:
