@@ -104,22 +104,23 @@ def _full_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("text").mapInArrow(batch_mapper("text", work), "set_id long, shingles binary")
 
 
+def linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets, as arrays without repeats, are at least ``percent`` per cent similar."""
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    merged = np.concatenate((x, y))
+    merged.sort()
+    common = int((merged[1:] == merged[:-1]).sum())
+    return 100 * common >= percent * (len(merged) - common)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) of set ids whose full sets are at least ``percent`` per cent similar."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
-                both = len(x) + len(y)
-                if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-                    keep.append(False)
-                    continue
-                merged = np.concatenate((x, y))
-                merged.sort()
-                common = int((merged[1:] == merged[:-1]).sum())
-                keep.append(100 * common >= percent * (both - common))
+            keep = [linked(*(np.frombuffer(s.as_buffer(), np.uint64) for s in pair), percent)
+                    for pair in zip(batch.column("left"), batch.column("right"))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
@@ -146,18 +147,21 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _close_pairs(members: DataFrame, cut: float) -> DataFrame:
-    """Pairs of classes of one bucket with different labels and sketches at least ``cut`` alike.
+def _late_links(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between classes of one bucket with different labels, confirmed on the full sets.
 
     A bucket is dealt into blocks of about ``BLOCK`` members, and each pair of blocks is compared
-    by itself, so the largest bucket is spread over many tasks.
+    by itself, so the largest bucket is spread over many tasks.  Sets are compared where they lie: only
+    links leave a task, and none between components that the same blocks have joined already.  Two
+    classes that meet in several bands are compared in the first.
     """
+    cut = percent / 100 - ESTIMATE_SLACK
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.hash("set_id"), blocks)
     other = F.explode(F.sequence(F.lit(0), blocks - 1))
     dealt = members.withColumn("own", own).withColumn("other", other).select(
         "band", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-        "set_id", "label", "bands")
+        "set_id", "label", "bands", "shingles")
     group = ["band", "key", "low", "high"]
 
     def compare(rows: list[pa.RecordBatch]) -> pa.RecordBatch | None:
@@ -166,13 +170,18 @@ def _close_pairs(members: DataFrame, cut: float) -> DataFrame:
         if (labels == labels[0]).all():
             return None
         coords = np.asarray(table["bands"].combine_chunks().flatten()).view(np.uint16).reshape(len(ids), -1)
-        a, b = [], []
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"].combine_chunks()]
+        band, pairs = table["band"][0].as_py(), []
+        labels = labels.copy()
         for i in range(len(ids) - 1):
-            alike = (coords[i + 1 :] == coords[i]).mean(axis=1) >= cut
-            hits = i + 1 + np.flatnonzero(alike & (labels[i + 1 :] != labels[i]))
-            a.append(np.minimum(ids[i], ids[hits]))
-            b.append(np.maximum(ids[i], ids[hits]))
-        return pa.record_batch({"a": np.concatenate(a), "b": np.concatenate(b)})
+            same = coords[i + 1 :] == coords[i]
+            hits = np.flatnonzero((same.mean(axis=1) >= cut) & (labels[i + 1 :] != labels[i]))
+            first = same[hits].reshape(len(hits), COORDINATES // BAND, BAND).all(axis=2).argmax(axis=1)
+            for j in (i + 1 + hits[first == band]).tolist():
+                if labels[i] != labels[j] and linked(sets[i], sets[j], percent):
+                    pairs.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+                    labels[labels == labels[j]] = labels[i]
+        return pa.record_batch([pa.array(c, pa.int64()) for c in zip(*pairs)], names=["a", "b"]) if pairs else None
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -232,8 +241,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         "band", "key", "size", "set_id", label)
     mixed = labelled.groupBy("band", "key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     open_ = labelled.join(mixed.select("band", "key"), ["band", "key"], "left_semi").join(
-        classes.select("set_id", "bands"), "set_id")
-    late = saved(_confirmed(_close_pairs(open_, percent / 100 - ESTIMATE_SLACK), sets, percent), "late-links")
+        classes.select("set_id", "bands"), "set_id").join(sets, "set_id")
+    late = saved(_late_links(open_, percent), "late-links")
     if not late.isEmpty():
         labels = components(links.union(late))
 
