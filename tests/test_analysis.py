@@ -115,3 +115,17 @@ def test_stem_groups_brute_force(spark):
             expected[s] = (sorted(terms), sum(1 for rec in records if rec & terms))
     got = {r.stem: (list(r.terms), r.df) for r in text_queries.stem_groups(spark, folder).collect()}
     assert got == expected
+
+
+def test_long_unbroken_strings_do_not_overflow(spark):
+    rows = [(i, piece * 10_000) for i, piece in enumerate(("a.", "a'", "1,", "a-", "a@", "a_1."))]
+    counts = spark.createDataFrame(rows, "i int, text string").select(F.size(A.default_tokens("text")).alias("n"))
+    assert all(r["n"] >= 1 for r in counts.collect())
+
+
+def test_safe_pattern_finds_the_same_tokens(spark):
+    rows = [("a.b-c@d.e-f.org x@y I.B.M. it's o'neil's 1,200.5 AT&T www.a.b. a_b-3/4 -5. é.ü 日本",)]
+    df = spark.createDataFrame(rows, "text string")
+    plain = F.regexp_extract_all(A.lower_chars("text"), F.lit(A.TOKEN_PATTERN), 0)
+    row = df.select(A.default_tokens("text").alias("safe"), plain.alias("plain")).first()
+    assert row["safe"] == row["plain"]

@@ -33,3 +33,18 @@ def test_fixed_point(spark):
         best = min(dist)
         mine = [d for d in dist if d[1] == labels[i]][0]
         assert mine[0] <= best[0] + 1e-9
+
+
+def test_identical_documents_share_the_lowest_cluster(spark):
+    rows = [(d, 1, 1.0) for d in range(6)] + [(d, 2, 1.0) for d in range(10, 13)]
+    result = {r.doc_id: r.cluster for r in kmeans(spark.createDataFrame(rows, "doc_id long, term_id int, value double"), k=4).collect()}
+    assert len({result[d] for d in range(6)}) == 1
+    assert len({result[d] for d in range(10, 13)}) == 1
+
+
+def test_a_chain_settles_after_many_rounds(spark):
+    rows = [(d, 1, float(d * d)) for d in range(1, 60)]
+    result = {r.doc_id: r.cluster for r in kmeans(spark.createDataFrame(rows, "doc_id long, term_id int, value double"), k=3).collect()}
+    means = {c: np.mean([d * d for d, x in result.items() if x == c]) for c in set(result.values())}
+    for d, c in result.items():
+        assert abs(d * d - means[c]) <= min(abs(d * d - m) for m in means.values()) + 1e-9

@@ -37,19 +37,28 @@ _CJ = r"\x{3040}-\x{318F}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}"
 # Markup blanked out before tokenising: simple tags and category-link prefixes.
 MARKUP_PATTERN = r"</?[A-Za-z0-9]+>|\[\[:?Category:"
 
-# Token alternatives, first matching one wins: e-mail, number, apostrophe,
-# company, host or acronym, word, one CJK character.
-TOKEN_PATTERN = "|".join(
-    [
-        f"[{_W}]+(?:[._-][{_W}]+)*@[{_W}]+(?:[.-][{_W}]+)+",
-        f"(?:[{_W}]+[{_P}]{_N}|{_N}[{_P}][{_W}]+)(?:[{_P}]{_N})*",
-        f"[{_L}]+(?:'[{_L}]+)+",
-        f"[{_L}]+[&@][{_L}]+",
-        f"[{_W}]+(?:\\.[{_W}]+)+",
-        f"[{_W}]+",
-        f"[{_CJ}]",
-    ]
-)
+
+def _token_pattern(keep: str = "") -> str:
+    """Token alternatives, first matching one wins: e-mail, number, apostrophe, company, host or
+    acronym, word, one CJK character.  ``keep`` follows every repeated group."""
+    return "|".join(
+        [
+            f"[{_W}]+(?:[._-][{_W}]+)*{keep}@[{_W}]+(?:[.-][{_W}]+)+{keep}",
+            f"(?:[{_W}]+[{_P}]{_N}|{_N}[{_P}][{_W}]+)(?:[{_P}]{_N})*{keep}",
+            f"[{_L}]+(?:'[{_L}]+)+{keep}",
+            f"[{_L}]+[&@][{_L}]+",
+            f"[{_W}]+(?:\\.[{_W}]+)+{keep}",
+            f"[{_W}]+",
+            f"[{_CJ}]",
+        ]
+    )
+
+
+# The portable form, for engines without possessive repeats.
+TOKEN_PATTERN = _token_pattern()
+# Java's matcher recurses once per repeat of a group unless the group never gives back; long
+# dotted strings would overflow its stack.  Both forms find the same tokens.
+_SAFE_TOKEN_PATTERN = _token_pattern("+")
 
 # English stop words removed by the stop analysers (33 words).
 STOP_WORDS = (
@@ -72,7 +81,7 @@ def lower_chars(text: Column | str) -> Column:
 def default_tokens(text: Column | str) -> Column:
     """Tokens of the default analyser, in order with repeats."""
     cleaned = F.regexp_replace(_col(text), MARKUP_PATTERN, " ")
-    return F.regexp_extract_all(lower_chars(cleaned), F.lit(TOKEN_PATTERN), 0)
+    return F.regexp_extract_all(lower_chars(cleaned), F.lit(_SAFE_TOKEN_PATTERN), 0)
 
 
 def pattern_tokens(text: Column | str, pattern: str, lower: bool = True) -> Column:

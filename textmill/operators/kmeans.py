@@ -67,18 +67,19 @@ def assign(entries: DataFrame, norms: DataFrame, cents: DataFrame) -> DataFrame:
     return docs.select("doc_id", best["cluster"].alias("cluster"))
 
 
-def kmeans(entries: DataFrame, k: int = 20, seed: int = 0, max_iter: int = 100) -> DataFrame:
+def kmeans(entries: DataFrame, k: int = 20, seed: int = 0) -> DataFrame:
     """``doc_id, cluster`` at a fixed point of Lloyd's iteration.
 
-    ``entries`` holds ``doc_id, term_id, value`` with one row per non-zero entry.
+    ``entries`` holds ``doc_id, term_id, value`` with one row per non-zero entry.  Should rounding
+    make the assignments return to an earlier state without settling, that is an error.
     """
     shared_dir(entries.sparkSession)
     entries = entries.checkpoint(eager=True)
     norms = entries.groupBy("doc_id").agg(F.sum(F.col("value") * F.col("value")).alias("xn")).checkpoint(eager=True)
     assignment = initial_assignment(entries, k, seed).checkpoint(eager=True)
     cents = centroids(entries, assignment).checkpoint(eager=True)
-    previous = None
-    for _ in range(max_iter):
+    previous, seen = None, set()
+    while True:
         current = assign(entries, norms, cents).checkpoint(eager=True)
         if previous is not None:
             changed = current.join(previous.withColumnRenamed("cluster", "old"), "doc_id").where(
@@ -86,6 +87,9 @@ def kmeans(entries: DataFrame, k: int = 20, seed: int = 0, max_iter: int = 100)
             )
             if changed.isEmpty():
                 return current
+        state = current.agg(F.sum(F.xxhash64("doc_id", "cluster").cast("decimal(38,0)"))).first()[0]
+        if state in seen:
+            raise RuntimeError("k-means assignments repeat without reaching a fixed point")
+        seen.add(state)
         previous = current
         cents = centroids(entries, current).checkpoint(eager=True)
-    return previous

@@ -42,8 +42,8 @@ def parse_dictionary_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     df_num = f2.try_cast("decimal(38,0)")
     well = (
         (F.size(parts) == 3)
-        & f0.rlike("^[0-9]{1,38}$")
-        & f2.rlike("^[0-9]{1,38}$")
+        & f0.rlike(r"^[0-9]{1,38}\z")
+        & f2.rlike(r"^[0-9]{1,38}\z")
         & (F.length(f1) > 0)
         & (id_num <= F.lit(MAX_INT))
         & (df_num >= F.lit(1))
