@@ -1,6 +1,7 @@
 """Command line for the two batch jobs, for use with ``spark-submit``.
 
     spark-submit -m textmill.plans.cli featurise <dump_chunks path> <output base>
+    spark-submit -m textmill.plans.cli featurise --xml <XML dump files> <output base>
     spark-submit -m textmill.plans.cli matrix-size <docs-bagsOfWords folder>
 """
 
@@ -21,12 +22,13 @@ def main(argv: list[str] | None = None) -> None:
     f.add_argument("dump")
     f.add_argument("out")
     f.add_argument("--df-threshold", type=int, default=50)
+    f.add_argument("--xml", action="store_true", help="the dump is XML files, not a chunk table")
     m = sub.add_parser("matrix-size", help="number of documents of a bag-of-words folder")
     m.add_argument("bags")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"textmill-{args.command}").getOrCreate()
     if args.command == "featurise":
-        featurise_dump_job(spark, args.dump, args.out, df_threshold=args.df_threshold).groupBy("analyser").count().show()
+        featurise_dump_job(spark, args.dump, args.out, df_threshold=args.df_threshold, xml=args.xml).groupBy("analyser").count().show()
     else:
         print(feature_matrix_size_job(spark, args.bags).first().n_docs)
 
