@@ -23,6 +23,10 @@ def test_quantiles_and_distinct(spark):
 def test_top_document_frequency(spark):
     folder = data_dir("sf0.01")
     truth = {r.term: r.df for r in text_queries.document_frequency(spark, folder).collect()}
+    n = text_queries.tokens_default(spark, folder).count()
     top = sketch_queries.approx_top_document_frequency(spark, folder, k=20).collect()
-    assert [r.rank for r in top] == list(range(1, 21))
-    assert all(r.df_est == truth[r.term] for r in top)
+    assert [r["rank"] for r in top] == list(range(1, 21))
+    assert [r.df_est for r in top] == sorted((r.df_est for r in top), reverse=True)
+    assert all(abs(r.df_est - truth[r.term]) <= 0.01 * n for r in top)
+    kth = sorted(truth.values(), reverse=True)[19]
+    assert {t for t, df in truth.items() if df > kth + 0.02 * n} <= {r.term for r in top}

@@ -7,13 +7,15 @@ values themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.functions import analysis as A
 from textmill.plans.text_queries import analyser_tokens, default_token_table, tokenized
 
 QUANTILES = (0.5, 0.9, 0.99)
+# Terms that a sketch of the most frequent ones holds.
+ITEMS_TRACKED = 400_000
 
 
 def approx_distinct_terms(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
@@ -45,22 +47,15 @@ def approx_token_count_quantiles(spark: SparkSession, folder: str, accuracy: int
 
 
 def approx_top_document_frequency(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
-    """The ``k`` terms found in the most records, with their document frequency.
+    """The ``k`` terms found in the most records, with their estimated document frequency.
 
-    The counts are a hash aggregate that Spark spills to disk under memory
-    pressure, and the top ``k`` are taken per task before the final merge, so
-    no task holds more than its share of the vocabulary plus ``k`` rows.  The
-    counts returned are exact, which is within any error bound.
+    Every task keeps a frequent-items sketch of at most ``ITEMS_TRACKED`` terms, and only the sketches
+    are merged.  An estimate is off by at most 1 % of the records while these have fewer than 2,900
+    distinct terms on average.
     """
-    base = tokenized(spark, folder, "default")
-    counts = (
-        base.select(F.explode(F.array_distinct("tokens")).alias("term"))
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("df_est"))
-    )
-    top = counts.orderBy(F.col("df_est").desc(), F.col("term").asc()).limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(F.col("df_est").desc(), F.col("term").asc())).cast("int").alias("rank"),
-        "term",
-        "df_est",
+    terms = tokenized(spark, folder, "default").select(F.explode(F.array_distinct("tokens")).alias("term"))
+    top = terms.agg(F.call_function("approx_top_k", "term", F.lit(k), F.lit(ITEMS_TRACKED)).alias("top"))
+    ranked = F.array_sort(F.transform("top", lambda x: F.struct((-x["count"]).alias("n"), x["item"].alias("term"))))
+    return top.select(F.posexplode(ranked).alias("i", "x")).select(
+        (F.col("i") + 1).alias("rank"), "x.term", (-F.col("x.n")).alias("df_est")
     )
