@@ -154,17 +154,18 @@ def recounted(state: DataFrame, tokenizer_json: str) -> DataFrame:
 
 
 # An e-mail address, and four numbers that make an internet address.
-PERSONAL = r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+|\b\d{1,3}(?:\.\d{1,3}){3}\b"
+MAIL, INTERNET = r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+", r"\b\d{1,3}(?:\.\d{1,3}){3}\b"
 
 
 def redactions(text: Column, replacement: str = "[removed]") -> Column:
     """Edits that replace every e-mail and internet address in ``text``."""
 
     def run(texts: pa.Array) -> pa.Array:
-        pattern = re.compile(PERSONAL)
+        internet, either = re.compile(INTERNET), re.compile(f"{MAIL}|{INTERNET}")
         kind = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32(), "replacement": pa.string()}))
-        return pa.array([[{"start": m.start(), "stop": m.end(), "replacement": replacement} for m in pattern.finditer(t.as_py() or "")]
-                         for t in texts], kind)
+        # The search for mail addresses tries every letter, so it is left out where none can be.
+        found = ((either if "@" in t else internet).finditer(t) for t in (t.as_py() or "" for t in texts))
+        return pa.array([[{"start": m.start(), "stop": m.end(), "replacement": replacement} for m in each] for each in found], kind)
 
     run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(run, EDITS)(text)
