@@ -220,7 +220,8 @@ def text_scores(docs: DataFrame, training: Column, filter_bytes: int = FILTER_BY
         before = np.concatenate((first[:1], first[:-1]))
         ends = np.flatnonzero(kinds == END)
         before[start[:-1]] = np.where(common, exact, high)[ends[0]] if len(ends) else 0
-        pair = np.minimum(seen.bounds(_pairs(token, start))[0], before)
+        pairs, place = np.unique(_pairs(token, start), return_inverse=True)
+        pair = np.minimum(seen.bounds(pairs)[0][place], before)
         after, alone = pair / np.maximum(before, 1), single[back]
         total = lambda x: np.add.reduceat(x.astype(float), start[:-1])
         each = np.stack([total(np.log10(share * after + (1 - share) * alone)) for share in MIXTURES])
