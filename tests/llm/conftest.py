@@ -21,6 +21,7 @@ def make_rows() -> list[tuple]:
         texts.append(" ".join(words))
     texts += [texts[3]] * 5 + [texts[4].upper()]
     texts += ["", " \n\t ", "one", "One", "a b c", "<|endoftext|> x", "　 ￿ é", "x" * 5000, "w v " * 6000, "l m n o p\nl m n o p\n\nq"]
+    texts += ["- \u00a0 \u00a0 \u00a0 \u00a0 item", "\u00a0 a\u3000\u2003 \n\u0085\tb é  c\u00a0 "]
     rows = [(i, t, "en", "s", 0.5, 1) for i, t in enumerate(texts)]
     return [*rows, rows[2], (7, "another text of a known id", None, None, None, None), (None, texts[5], None, None, None, None), (900, None, None, None, None, None), (None, None, None, None, None, None)]
 

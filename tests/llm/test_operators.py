@@ -91,6 +91,8 @@ def test_token_counts_follow_edits(docs, rows):
         assert r.new_tokens == len(tokenizer.encode(r.text, add_special_tokens=False).ids)
     got = token_counts.recounted(token_counts.counted(docs, text, F.lit(None).cast(token_counts.EDITS)), text)
     assert ordered(got.select("doc_id", "text").collect()) == ordered((i, t or "") for i, t in rows)
+    whole = [(i, len(tokenizer.encode(t or "", add_special_tokens=False).ids)) for i, t in rows]
+    assert ordered(got.select("doc_id", "n_tokens").collect()) == ordered(whole)
 
 
 def test_rules_measure_as_counted_by_hand(docs, rows, no_docs):

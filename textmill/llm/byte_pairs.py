@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from textmill.llm.packing import gathered
-from textmill.llm.wordbatch import batch_mapper, buffer_of, from_bytes, is_space, text_column
+from textmill.llm.wordbatch import batch_mapper, buffer_of, from_bytes, space_cuts, text_column
 
 # How a text falls into words, each merged by itself.
 WORD_PATTERN = regex.compile(
@@ -154,14 +154,13 @@ class BytePairs:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order, and where each text's begin.
 
-        A text is cut before each run of white space; no word crosses such a cut, so the stretches
-        between cuts are encoded by themselves, equal ones once.
+        A text is cut before runs of white space, never inside one; no word crosses such a cut, so the
+        stretches between cuts are encoded by themselves, equal ones once.
         """
         raw, offsets = buffer_of(texts)
         if not len(raw):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        space = is_space(raw)
-        cuts = np.union1d(np.flatnonzero(space[1:] & ~space[:-1]) + 1, offsets)
+        cuts = space_cuts(raw, offsets)
         coded = from_bytes(raw, cuts).dictionary_encode()
         words, pieces = [], []  # the words of all distinct stretches, and how many each has
         fixed: list[tuple[int, int]] = []

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmill.llm.packing import word_ids
-from textmill.llm.wordbatch import batch_mapper, buffer_of, from_bytes, is_space, text_column
+from textmill.llm.wordbatch import batch_mapper, buffer_of, from_bytes, space_cuts, text_column
 
 LEAF = 16
 EDITS = "array<struct<start:int,stop:int,replacement:string>>"
@@ -94,8 +94,7 @@ def counted(docs: DataFrame, tokenizer_json: str, edits: Column) -> DataFrame:
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             texts = text_column(batch)
             raw, offsets = buffer_of(texts)
-            space = is_space(raw)
-            cuts = np.union1d(np.flatnonzero(space[1:] & ~space[:-1]) + 1, offsets)
+            cuts = space_cuts(raw, offsets)
             coded = from_bytes(raw, cuts).dictionary_encode()
             tokens = np.diff(word_ids(coded.dictionary, tokenizer)[1])[np.asarray(coded.indices, np.int64)]
             tokens = np.concatenate(([0], np.cumsum(tokens)))

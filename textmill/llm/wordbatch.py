@@ -18,6 +18,8 @@ SLICE_BYTES = 2 << 20
 _MIX1, _MIX2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _SHIFTS = tuple(np.uint64(s) for s in (30, 27, 31))
 _POWER = np.uint64(0x9E3779B97F4A7C15)
+# The UTF-8 bytes of each white-space character outside ASCII, as one number.
+_WIDE_SPACES = np.array([int.from_bytes(c.encode(), "big") for c in "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))])
 
 
 @dataclass
@@ -75,6 +77,20 @@ def is_space(raw: np.ndarray) -> np.ndarray:
     return (raw == 32) | ((raw >= 9) & (raw <= 13))
 
 
+def space_cuts(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts begin and end, and where a run of white space begins with an ASCII one.
+
+    White space outside ASCII, such as U+00A0, belongs to the run, so a byte-level tokenizer has no token
+    across a cut.
+    """
+    space = is_space(raw)
+    at = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+    wide = np.flatnonzero(raw[at - 1] >= 0x80)
+    last = raw[at[wide, None] - np.array([3, 2, 1])].astype(np.int64) @ np.array([1 << 16, 1 << 8, 1])
+    inside = np.isin(last, _WIDE_SPACES) | np.isin(last & 0xFFFF, _WIDE_SPACES)
+    return np.union1d(np.delete(at, wide[inside]), offsets)
+
+
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """Words of every text, optionally with A-Z lower-cased (other letters stay as they are)."""
     lists = pc.ascii_split_whitespace(lower_ascii(texts) if lower else texts)
