@@ -152,6 +152,14 @@ def test_language_model_base_is_exact_and_pairs_help(docs, rows, no_docs, monkey
     assert language_model.text_scores(no_docs, F.lit(True), 1 << 20).count() == 0
 
 
+def test_language_model_keeps_all_pairs_in_several_passes(docs):
+    def scores(*size):
+        return sorted((repr(r.doc_id), r.n_tokens, r.score) for r in language_model.text_scores(docs, F.col("doc_id") % 3 != 0, *size).collect())
+
+    for whole, parts in zip(scores(), scores(4096), strict=True):
+        assert whole[:2] == parts[:2] and abs(whole[2] - parts[2]) < 1e-6
+
+
 def test_archive_round_trip(spark, rows):
     pages = [(i, f"http://a.test/{i}", t, 1) for i, t in rows] + [(2000 + i, None, t, 2) for i, t in rows[:20]]
     table = spark.createDataFrame(pages, "page_id long, url string, html string, digest int")

@@ -1,41 +1,43 @@
-"""Language-model scores from a log-frequency Bloom filter of n-gram counts.
+"""Language-model scores from a log-frequency Bloom filter of word-pair counts.
 
-All words and word pairs of the training texts are counted.  A count is quantised to a power
-of two times a unit, and an n-gram of level ``q`` enters the filter as the ``q`` keys
-(n-gram, 1) to (n-gram, q); a reader probes level after level until one is missing.  The filter
-has a fixed size whatever the corpus, and is broadcast.  It is made of blocks, each
-filled by one task from the n-grams that hash to it.  A block starts with unit 1 and doubles it
-while its keys would overfill it, so that in a larger corpus the rarest n-grams quantise to zero
-and are left to smoothing.
+All words and word pairs of the training texts are counted.  A pair's count is quantised to a power
+of two, and a pair of level ``q`` enters the filter as the ``q`` keys (pair, 1) to (pair, q); a reader
+probes level after level until one is missing.  The filter is made of blocks, each filled by one task
+from the pairs that hash to it and as large as its keys need, so it grows with the training texts and
+even a pair seen once is in it.  Texts are scored in passes: each broadcasts a run of blocks of
+bounded size and adds up the tokens whose pairs belong to them.
 
 A pair's probability is its count over that of its first word, mixed with the second word's own
 add-one probability.  How much pairs tell differs from text to text, so a text's probability is the
-mean over several mixing weights; it never falls far below that of its words alone.  Pair counts are taken at the lower edge of their level and
-first words' at the upper, so probabilities add up to one at most, but for the filter's rare false hits.
+mean over several mixing weights; it never falls far below that of its words alone.  Word counts are
+exact and pair counts are taken at the lower edge of their level, so probabilities add up to one at
+most, but for the filter's rare false hits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmill.llm.tables import saved
-from textmill.llm.wordbatch import Words, batch_mapper, hash_strings, mix, split_words, text_column
+from textmill.llm.wordbatch import Words, batch_mapper, distinct_per_text, hash_strings, mix, split_words, text_column
 
-FILTER_BYTES, BLOCKS = 64 << 20, 4096
+# The most bytes of the filter that one pass broadcasts.
+PASS_BYTES = 64 << 20
+# The least number of blocks, and the training tokens for each in larger corpora.
+BLOCKS, BLOCK_TOKENS = 4096, 1 << 15
 BITS_PER_KEY, PROBES = 12, 6
 MAX_LEVEL = 40
 # The most words whose exact counts are broadcast (16 bytes each).
 COMMON_WORDS = 1 << 21
 # Weights of the pair model against the word model, all equally likely for a text beforehand.
 MIXTURES = (0.0, 0.02, 0.1, 0.5, 0.9)
-# Pending keys of one task before overfull blocks are thinned.
-PENDING = 4_000_000
 # The end of a text, also what its first word follows; no word hashes to a chosen number.
 END = np.uint64(0x5DEECE66D1234567)
 
@@ -56,112 +58,121 @@ def _pairs(tokens: np.ndarray, start: np.ndarray) -> np.ndarray:
     return mix(tokens ^ mix(before, 11), 12)
 
 
-def _counted(docs: DataFrame) -> DataFrame:
-    """gram (a word's or pair's hash), pair, and n within a slice of the texts."""
+def _tokenised(docs: DataFrame) -> DataFrame:
+    """doc_id, training, tokens (word hashes and an end) and row, a number of its own for every row."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         tokens, start = _sequence(split_words(text_column(batch), lower=True))
-        parts = [np.unique(x, return_counts=True) for x in (tokens, _pairs(tokens, start))]
-        return pa.record_batch({
-            "gram": np.concatenate([p[0] for p in parts]).view(np.int64),
-            "pair": np.repeat([False, True], [len(p[0]) for p in parts]),
-            "n": np.concatenate([p[1] for p in parts]).astype(np.int64),
-        })
+        lists = pa.ListArray.from_arrays(pa.array(start, pa.int32()), pa.array(tokens.view(np.int64)))
+        return pa.record_batch({"doc_id": batch.column("doc_id"), "training": batch.column("training"), "tokens": lists})
+
+    table = docs.mapInArrow(batch_mapper("text", work), "doc_id long, training boolean, tokens array<long>")
+    return saved(table.withColumn("row", F.monotonically_increasing_id()), "tokens")
+
+
+def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all rows, and where each row's begin."""
+    lists = batch.column("tokens")
+    start = np.asarray(lists.offsets, dtype=np.int64)
+    return lists.flatten().to_numpy().view(np.uint64), start - start[0]
+
 
-    return docs.select("text").mapInArrow(batch_mapper("text", work), "gram long, pair boolean, n long")
+def _counted(texts: DataFrame, grams: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """gram and n within a slice of the training texts; ``grams`` makes them of tokens and texts' begins."""
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        gram, n = np.unique(grams(*_tokens(batch)), return_counts=True)
+        return pa.record_batch({"gram": gram.view(np.int64), "n": n.astype(np.int64)})
+
+    return texts.where("training").select("tokens").mapInArrow(batch_mapper("tokens", work), "gram long, n long")
 
 
-def level(n: np.ndarray, unit: np.ndarray | int) -> np.ndarray:
-    """0 below ``unit``, else one more than the whole number of doublings of it in ``n``."""
-    return np.where(n >= unit, np.minimum(np.frexp(n / unit)[1], MAX_LEVEL), 0)
+def level(n: np.ndarray) -> np.ndarray:
+    """One more than the whole number of doublings in ``n``."""
+    return np.minimum(np.frexp(n)[1], MAX_LEVEL)
 
 
-def _bits(grams: np.ndarray, at_level: np.ndarray | int, probe: int, size: int) -> np.ndarray:
-    return mix(grams ^ (np.uint64(0x1000003) * np.asarray(at_level, np.uint64)), 20 + probe) % np.uint64(8 * size)
+def block_of(grams: np.ndarray, blocks: int) -> np.ndarray:
+    return (grams >> np.uint64(40)).astype(np.int64) % blocks
+
+
+def _key(grams: np.ndarray, at_level: int) -> np.ndarray:
+    return mix(grams ^ np.uint64(0x1000003 * at_level), 20)
+
+
+def _bit(keys: np.ndarray, probe: int, size: np.ndarray) -> np.ndarray:
+    """The place of a key's bit in a block of ``size`` bytes."""
+    step = (keys & np.uint64(0xFFFFFFFF)) | np.uint64(1)
+    return (((keys >> np.uint64(32)) + np.uint64(probe) * step) % (8 * size).astype(np.uint64)).astype(np.int64)
 
 
 @dataclass
 class CountFilter:
-    """Bits of all blocks, one row per block, and each block's unit."""
+    """The bytes of some blocks, one after another, and where each begins."""
 
-    bits: np.ndarray
-    unit: np.ndarray
+    content: np.ndarray
+    start: np.ndarray
 
-    def levels(self, grams: np.ndarray, block: np.ndarray) -> np.ndarray:
+    def counts(self, grams: np.ndarray, block: np.ndarray) -> np.ndarray:
+        """The least count that each n-gram's level stands for."""
         found = np.zeros(len(grams), np.int64)
-        at = np.arange(len(grams))
+        size = np.diff(self.start)[block]
+        at = np.flatnonzero(size)
         for step in range(1, MAX_LEVEL + 1):
+            keys = _key(grams[at], step)
             for probe in range(PROBES):
-                bit = _bits(grams[at], step, probe, self.bits.shape[1]).astype(np.int64)
-                at = at[(self.bits[block[at], bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1]
+                bit = _bit(keys, probe, size[at])
+                hit = (self.content[self.start[block[at]] + (bit >> 3)] >> (bit & 7).astype(np.uint8)) & 1 == 1
+                at, keys = at[hit], keys[hit]
             if not len(at):
                 break
             found[at] = step
-        return found
+        return np.where(found > 0, 2.0 ** (found - 1), 0)
 
-    def bounds(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The least and the largest count that an n-gram's level stands for."""
-        block = block_of(grams, len(self.bits))
-        q, unit = self.levels(grams, block), self.unit[block]
-        low = np.where(q > 0, unit * 2.0 ** (q - 1), 0)
-        return low, unit * 2.0**q - 1
 
-
-def block_of(grams: np.ndarray, blocks: int) -> np.ndarray:
-    return (grams >> np.uint64(40)).astype(np.int64) % blocks
-
-
-def filled(grams: np.ndarray, n: np.ndarray, unit: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Double the units of overfull blocks until their keys fit; returns what still counts, and the units."""
-    blocks, unit = len(unit), unit.copy()
-    while True:
-        at = block_of(grams, blocks)
-        over = np.bincount(at, level(n, unit[at]), blocks) > 8 * size / BITS_PER_KEY
-        if not over.any():
-            keep = n >= unit[at]
-            return grams[keep], n[keep], unit
-        unit[over] *= 2
-
-
-def count_filter(counts: DataFrame, filter_bytes: int = FILTER_BYTES, blocks: int = BLOCKS) -> CountFilter:
-    """The filter of slice counts (gram, n); only its fixed number of bytes reaches the driver."""
-    size = filter_bytes // blocks
+def filter_blocks(counts: DataFrame, blocks: int) -> DataFrame:
+    """block, size and content (bytes) of the filter of slice counts (gram, n), for blocks with keys."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, n, unit = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.ones(blocks, np.int64)
-        pending, seen = [], 0
-        owned = np.zeros(blocks, bool)
-
-        def thinned():
-            g = np.concatenate([grams, *(p[0] for p in pending)])
-            c = np.concatenate([n, *(p[1] for p in pending)])
-            owned[block_of(g, blocks)] = True
-            return filled(g, c, unit, size)
-
-        for batch in batches:
-            pending.append((batch.column("gram").to_numpy().view(np.uint64), batch.column("n").to_numpy()))
-            seen += batch.num_rows
-            if seen >= PENDING:
-                (grams, n, unit), pending, seen = thinned(), [], 0
-        grams, n, unit = thinned()
-        order = np.argsort(block_of(grams, blocks), kind="stable")
-        grams, n = grams[order], n[order]
-        cut = np.searchsorted(block_of(grams, blocks), np.arange(blocks + 1))
-        for b in np.flatnonzero(owned).tolist():
-            own, q = grams[cut[b] : cut[b + 1]], level(n[cut[b] : cut[b + 1]], unit[b])
-            bits = np.zeros(8 * size, bool)
-            for step in range(1, int(q.max(initial=0)) + 1):
-                for probe in range(PROBES):
-                    bits[_bits(own[q >= step], step, probe, size).astype(np.int64)] = True
-            yield pa.record_batch({"block": [b], "unit": [int(unit[b])], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+        parts = [(b.column("gram").to_numpy().view(np.uint64), level(b.column("n").to_numpy())) for b in batches]
+        if not parts:
+            return
+        grams, q = (np.concatenate(p) for p in zip(*parts))
+        own, at = np.unique(block_of(grams, blocks), return_inverse=True)
+        size = np.ceil(np.bincount(at, q) * BITS_PER_KEY / 8).astype(np.int64)
+        start = np.concatenate(([0], np.cumsum(size)))
+        bits = np.zeros(8 * start[-1], bool)
+        for step in range(1, int(q.max(initial=0)) + 1):
+            high = q >= step
+            grams, q, at = grams[high], q[high], at[high]
+            keys = _key(grams, step)
+            for probe in range(PROBES):
+                bits[8 * start[at] + _bit(keys, probe, size[at])] = True
+        content = np.packbits(bits, bitorder="little")
+        for b, low, high in zip(own.tolist(), start[:-1], start[1:]):
+            yield pa.record_batch({"block": [b], "size": [int(high - low)], "content": [content[low:high].tobytes()]})
 
     # Dealt by block before counting, so that one shuffle serves both the counts and the blocks.
     block = F.pmod(F.shiftrightunsigned("gram", 40), F.lit(blocks)).alias("block")
     totals = counts.select(block, "gram", "n").repartition("block").groupBy("block", "gram").agg(F.sum("n").alias("n"))
-    table = saved(totals.mapInArrow(work, "block long, unit long, bits binary"), "count-filter").toArrow()
-    result = CountFilter(np.zeros((blocks, size), np.uint8), np.ones(blocks, np.int64))
-    for b, unit, bits in zip(table["block"].to_pylist(), table["unit"].to_pylist(), table["bits"]):
-        result.bits[b], result.unit[b] = np.frombuffer(bits.as_buffer(), np.uint8), unit
+    return saved(totals.mapInArrow(work, "block long, size long, content binary"), "count-filter")
+
+
+def passes(start: np.ndarray, limit: int) -> list[tuple[int, int]]:
+    """Runs of blocks of at most ``limit`` bytes, or of one block; ``start`` has where each block begins."""
+    cuts = [0]
+    while cuts[-1] < len(start) - 1:
+        fits = int(np.searchsorted(start, start[cuts[-1]] + limit, side="right")) - 1
+        cuts.append(max(fits, cuts[-1] + 1))
+    return list(zip(cuts[:-1], cuts[1:]))
+
+
+def _loaded(stored: DataFrame, start: np.ndarray, first: int, end: int) -> CountFilter:
+    """The blocks from ``first`` to before ``end``."""
+    result = CountFilter(np.zeros(start[end] - start[first], np.uint8), start[first : end + 1] - start[first])
+    table = stored.where((F.col("block") >= first) & (F.col("block") < end)).select("block", "content").toArrow()
+    for b, content in zip(table["block"].to_pylist(), table["content"]):
+        result.content[result.start[b - first] : result.start[b - first + 1]] = np.frombuffer(content.as_buffer(), np.uint8)
     return result
 
 
@@ -186,64 +197,103 @@ def _common(vocabulary: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
     return grams[order], n[order], least
 
 
-def text_scores(docs: DataFrame, training: Column, filter_bytes: int = FILTER_BYTES) -> DataFrame:
+def _looked_up(grams: np.ndarray, known: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The count of each gram, 0 for those not in ``known`` (in order)."""
+    if not len(known):
+        return np.zeros(len(grams), np.int64)
+    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    return np.where(known[at] == grams, n[at], 0)
+
+
+def _with_rare(texts: DataFrame, rare: DataFrame, common: Broadcast) -> DataFrame:
+    """``texts`` with the exact counts of each row's words that are not common, as ``rare`` (gram, n)."""
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        tokens, start = _tokens(batch)
+        text = np.repeat(np.arange(batch.num_rows), np.diff(start))
+        other = _looked_up(tokens, *common.value) == 0
+        grams, start = distinct_per_text(tokens[other], text[other], batch.num_rows)
+        return pa.record_batch({"row": np.repeat(batch.column("row").to_numpy(), np.diff(start)), "gram": grams.view(np.int64)})
+
+    found = texts.select("row", "tokens").mapInArrow(batch_mapper("tokens", work), "row long, gram long").join(rare, "gram")
+    found = found.groupBy("row").agg(F.collect_list(F.struct("gram", "n")).alias("rare"))
+    return saved(texts.join(found, "row", "left"), "tokens")
+
+
+def _pass(texts: DataFrame, common: Broadcast, part: Broadcast, first: int, end: int, blocks: int, floor: int) -> DataFrame:
+    """Sums over those tokens of each text whose pairs belong to the blocks from ``first`` to before ``end``."""
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        tokens, start = _tokens(batch)
+        kinds, back = np.unique(tokens, return_inverse=True)
+        n = _looked_up(kinds, *common.value)
+        if "rare" in batch.schema.names:
+            grams, counts = (c.to_numpy() for c in batch.column("rare").flatten().flatten())
+            grams, place = np.unique(grams.view(np.uint64), return_index=True)
+            n = np.maximum(n, _looked_up(kinds, grams, counts[place]))
+        count = n[back]
+        before = np.concatenate((count[:1], count[:-1]))
+        before[start[:-1]] = count[-1]  # the last token is an end
+        pairs = _pairs(tokens, start)
+        block = block_of(pairs, blocks)
+        own = np.flatnonzero((block >= first) & (block < end))
+        distinct, place = np.unique(pairs[own], return_inverse=True)
+        pair = CountFilter(*part.value).counts(distinct, block_of(distinct, blocks) - first)[place]
+        after = np.minimum(pair, before[own]) / np.maximum(before[own], 1)
+        alone = (count[own] + 1) / floor
+        text = np.repeat(np.arange(batch.num_rows), np.diff(start))[own]
+        total = lambda x: np.bincount(text, x, batch.num_rows)
+        return pa.record_batch({
+            "row": batch.column("row"), "doc_id": batch.column("doc_id"), "training": batch.column("training"),
+            "n_tokens": np.bincount(text, minlength=batch.num_rows), "n_known": total(count[own] > 0).astype(np.int64),
+            "base_score": total(np.log10((n + 1) / floor)[back[own]]),
+            **{f"mixture_{i}": total(np.log10(share * after + (1 - share) * alone)) for i, share in enumerate(MIXTURES)},
+        })
+
+    schema = "row long, doc_id long, training boolean, n_tokens long, n_known long, base_score double"
+    schema += "".join(f", mixture_{i} double" for i in range(len(MIXTURES)))
+    return saved(texts.mapInArrow(batch_mapper("tokens", work), schema), "scores")
+
+
+def text_scores(docs: DataFrame, training: Column, pass_bytes: int = PASS_BYTES) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text, ...) by a model of those for which ``training`` holds.
 
     Returns doc_id, training, n_tokens (words and one end), n_known (tokens that training has),
     train_tokens, base_score (log10 probability under add-one word frequencies, exact) and score
     (log10 probability under the pair model).  A-Z are lower-cased.  Null, empty and blank texts are
     an end alone.  Repeated rows count and are scored one by one; a null ``training`` is false.  Without
-    training texts every word is equally unlikely.  Other columns are ignored.
+    training texts every word is equally unlikely.  Other columns are ignored.  ``pass_bytes`` bounds what
+    of the pair counts is broadcast at a time, and does not change the scores.
     """
-    spark = docs.sparkSession
-    docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
-    counted = _counted(docs.where("training"))
-    vocabulary = saved(counted.where("not pair").groupBy("gram").agg(F.sum("n").alias("n")), "vocabulary")
+    context = docs.sparkSession.sparkContext
+    texts = _tokenised(docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training")))
+    words = _counted(texts, lambda tokens, start: tokens)
+    vocabulary = saved(words.groupBy("gram").agg(F.sum("n").alias("n")), "vocabulary")
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     grams, counts, least = _common(vocabulary)
-    bloom = count_filter(counted.select("gram", "n"), filter_bytes)
-    model = spark.sparkContext.broadcast((grams, counts, bloom.bits, bloom.unit))
-    floor = tokens + distinct + 1
-
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        known, known_n, *stored = model.value
-        seen = CountFilter(*stored)
-        words = split_words(text_column(batch), lower=True)
-        token, start = _sequence(words)
-        kinds, back = np.unique(token, return_inverse=True)
-        at = np.minimum(np.searchsorted(known, kinds), max(len(known) - 1, 0))
-        common = known[at] == kinds if len(known) else np.zeros(len(kinds), bool)
-        exact = np.where(common, known_n[at] if len(known) else 0, 0)
-        low, high = seen.bounds(kinds)
-        single = (np.where(common, exact, low) + 1) / floor
-        first = np.where(common, exact, high)[back]
-        before = np.concatenate((first[:1], first[:-1]))
-        ends = np.flatnonzero(kinds == END)
-        before[start[:-1]] = np.where(common, exact, high)[ends[0]] if len(ends) else 0
-        pairs, place = np.unique(_pairs(token, start), return_inverse=True)
-        pair = np.minimum(seen.bounds(pairs)[0][place], before)
-        after, alone = pair / np.maximum(before, 1), single[back]
-        total = lambda x: np.add.reduceat(x.astype(float), start[:-1])
-        each = np.stack([total(np.log10(share * after + (1 - share) * alone)) for share in MIXTURES])
-        best = each.max(axis=0)
-        rare = ~common[back]
-        offsets = np.concatenate(([0], np.cumsum(rare)))[start]
-        return pa.record_batch({
-            "doc_id": batch.column("doc_id"), "training": batch.column("training"), "n_tokens": np.diff(start),
-            "common_tokens": total(~rare).astype(np.int64), "common_log": total(np.log10(exact + 1)[back]),
-            "score": best + np.log10((10 ** (each - best)).mean(axis=0)),
-            "rare": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(token[rare].view(np.int64))),
-        })
-
-    schema = "doc_id long, training boolean, n_tokens long, common_tokens long, common_log double, score double, rare array<long>"
-    scored = docs.mapInArrow(batch_mapper("text", work), schema).withColumn("row", F.monotonically_increasing_id())
-    scored = saved(scored, "scores")
-    # The other words, none of them frequent, get their exact counts by a join.
-    rest = scored.select("row", F.explode("rare").alias("gram")).join(vocabulary.where(F.col("n") < least), "gram")
-    rest = rest.groupBy("row").agg(F.count("*").alias("rare_tokens"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log"))
-    return scored.drop("rare").join(rest, "row", "left").select(
-        "doc_id", "training", "n_tokens",
-        (F.col("common_tokens") + F.coalesce("rare_tokens", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("common_log") + F.coalesce("rare_log", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(floor)))).alias("base_score"),
-        "score")
+    common = context.broadcast((grams, counts))
+    if len(grams) < distinct:
+        texts = _with_rare(texts, vocabulary.where(F.col("n") < least), common)
+
+    blocks = max(BLOCKS, -(-tokens // BLOCK_TOKENS))
+    stored = filter_blocks(_counted(texts, _pairs), blocks)
+    sizes = stored.select("block", "size").toArrow()
+    size = np.zeros(blocks, np.int64)
+    size[sizes["block"].to_numpy()] = sizes["size"].to_numpy()
+    start = np.concatenate(([0], np.cumsum(size)))
+    scored = None
+    for first, end in passes(start, pass_bytes):
+        loaded = _loaded(stored, start, first, end)
+        part = context.broadcast((loaded.content, loaded.start))
+        sums = _pass(texts, common, part, first, end, blocks, tokens + distinct + 1)
+        part.destroy()
+        scored = sums if scored is None else scored.union(sums)
+
+    added = [c for c in scored.columns if c not in ("row", "doc_id", "training")]
+    scored = scored.groupBy("row", "doc_id", "training").agg(*(F.sum(c).alias(c) for c in added))
+    each = [F.col(f"mixture_{i}") for i in range(len(MIXTURES))]
+    best = F.greatest(*each)
+    mean = sum((F.pow(F.lit(10.0), x - best) for x in each), F.lit(0.0)) / len(each)
+    return scored.select(
+        "doc_id", "training", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score",
+        (best + F.log10(mean)).alias("score"))
