@@ -8,6 +8,7 @@ the next one reads it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textmill.llm import line_quality, packing, toxicity
 from textmill.llm.near_duplicates import near_duplicate_groups
@@ -33,10 +34,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id.
 
-    Rows that repeat a kept document's id come down to one of them; rows without an id go.
+    Rows are told apart by a key of their own, so those without an id and those that share one are
+    judged by their texts alone.  Rows without words stay.
     """
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    keyed = saved(docs.withColumn("row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = near_duplicate_groups(keyed.select(F.col("row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id").join(keyed.select("row", "doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"]
+    kept = groups.groupBy("component_id").agg(first.alias("row")).select("row")
+    return keyed.join(kept, "row", "left_semi").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import zlib
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tests.llm.conftest import tokenizer_text
 from textmill.llm import (
     byte_pairs, language_model, near_duplicates, packing, quality_rules, text_search, token_counts, web_archive,
@@ -47,6 +48,14 @@ def test_near_duplicates_equal_all_pairs(docs, rows, no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_near_duplicate_stage_keeps_every_unique_text(spark):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(2, first + " more"), (1, first), (2, second), (None, third), (None, first), (3, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
+    assert ordered(got) == ordered([(1, first), (2, second), (None, third), (3, None)])
+
+
 def test_packing_is_gapless_and_keeps_all_tokens(docs, rows, no_docs):
     text = tokenizer_text("word_bpe_49k.json")
     tokenizer = Tokenizer.from_str(text)
