@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.llm import (
-    byte_pairs, language_model, line_quality, near_duplicates, packing, quality_rules, text_search, token_counts, toxicity,
-    web_archive,
+    byte_pairs, centroids, decontamination, importance_sampling, language_model, line_quality, near_duplicates, packing,
+    quality_rules, text_search, token_counts, toxicity, web_archive,
 )
 from textmill.llm.tables import fold
 
@@ -91,3 +91,21 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are at least 80 % alike."""
     return near_duplicates.near_duplicate_groups(_documents(spark, folder), shingle_words=4)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with the nearest of eight centroids, after ten rounds of k-means."""
+    return centroids.centroid_clusters(spark.read.parquet(f"{folder}/embeddings.parquet")).drop("centroid")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and which items."""
+    found = decontamination.contamination(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents drawn by their likeness to the benchmark texts, ranked; the rest without a rank."""
+    return importance_sampling.importance_sample(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

@@ -20,3 +20,11 @@ def fold(key: Column, parts: int, part: int) -> Column:
     """True for keys whose CRC-32 of the decimal text leaves ``part`` when divided by ``parts``;
     false for a null key."""
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

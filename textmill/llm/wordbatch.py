@@ -107,6 +107,22 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(np.asarray(coded.indices, dtype=np.int64), offsets, coded.dictionary)
 
 
+# Digits and letters as themselves, A-Z in lower case, bytes of characters outside ASCII as they are; the rest is a space.
+_LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint8)
+
+
+def letter_words(texts: pa.Array) -> Words:
+    """Runs of ASCII letters and digits and of characters outside ASCII, with A-Z lower-cased."""
+    raw, offsets = buffer_of(texts)
+    return split_words(from_bytes(_LETTERS[raw], offsets))
+
+
+def letter_word_bytes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The byte where each word of one text begins and the one after its end, by the rule of ``letter_words``."""
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], _LETTERS[raw] != 32, [False]))))
+    return edges[::2], edges[1::2]
+
+
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit finaliser: every input bit affects every output bit."""
     with np.errstate(over="ignore"):
