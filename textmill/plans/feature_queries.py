@@ -325,13 +325,16 @@ def encoded_to_bags(spark: SparkSession, folder: str, out: str | None = None) ->
     return bags
 
 
+def compact_bags(bags: DataFrame) -> DataFrame:
+    """doc_id and the canonical flat bag of its last record: ids ascending, zero counts left out."""
+    last = last_per_doc(bags, "pairs")
+    return last.select("doc_id", flatten_bag(F.filter(summed_pairs("pairs"), lambda e: e["tf"] != 0)).alias("pairs"))
+
+
 def compact_bag_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """One canonical flat bag per doc id, last record winning, zero counts left out."""
     out = out or output_path(spark, "compact_bag_files")
-    last = last_per_doc(inputs.bag_files(spark, folder), "pairs")
-    compact = last.select(
-        "doc_id", flatten_bag(F.filter(summed_pairs("pairs"), lambda e: e["tf"] != 0)).alias("pairs")
-    )
+    compact = compact_bags(inputs.bag_files(spark, folder))
     files.write_bags(compact, f"{out}/docs-bagsOfWords")
     return compact
 

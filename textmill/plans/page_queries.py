@@ -6,7 +6,7 @@ returns a DataFrame; records are keyed by ``dump_file, end_offset``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textmill.functions import pages as P
@@ -181,6 +181,18 @@ def latest_revisions(pages: DataFrame) -> DataFrame:
     )
 
 
+def latest_values(recs: DataFrame, **values: Column) -> DataFrame:
+    """``doc_id`` and ``values``, computed from the newest record of each page id.
+
+    The values are worked out first, so that only they travel and not the whole records.
+    """
+    rows = recs.select(
+        P.page_id("record").alias("doc_id"), F.struct(P.page_timestamp("record").alias("timestamp"), *RECORD_KEYS).alias("age"),
+        F.struct(*(value.alias(name) for name, value in values.items())).alias("v"),
+    ).where(F.col("doc_id").isNotNull())
+    return rows.groupBy("doc_id").agg(F.max_by("v", "age").alias("v")).select("doc_id", "v.*")
+
+
 def latest_page_revision(spark: SparkSession, folder: str) -> DataFrame:
     pages = inputs.records(spark, folder).select(
         *RECORD_KEYS,

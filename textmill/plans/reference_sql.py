@@ -24,16 +24,17 @@ PAGE_STATEMENTS = (
     "document_frequency", "frequent_terms", "build_dictionary", "dictionary_tsv_write", "in_vocabulary_tokens",
     "encode_documents", "term_frequency", "bags_flat", "pages_without_known_terms", "ingest_dump_pages",
     "featurise_dump_default", "top_terms_per_category", "dump_file_scan_report", "store_tokens_default",
-    "revision_rows",
+    "revision_rows", "suggest_page_categories",
 )
 FILE_STATEMENTS = (
     "dictionary_tsv_read", "encoded_roundtrip", "bags_roundtrip", "feature_matrix_doc_count",
     "feature_document_frequency", "decode_bags", "top_terms_per_document", "feature_vectors",
     "encoded_validation", "encoded_to_bags", "compact_bag_files", "bag_validation",
+    "tfidf_vectors",
 )
 BOTH_STATEMENTS = (
     "encoded_bag_consistency", "upsert_page_store", "store_dump_divergence", "featurise_with_existing_dictionary",
-    "dictionary_diff", "remap_encoded_ids",
+    "dictionary_diff", "remap_encoded_ids", "refresh_feature_matrix",
 )
 ALIASES = {"tagged_record_scan": "page_records", "stream_ingest_dump_pages": "ingest_dump_pages",
            "stream_document_frequency": "document_frequency", "stream_dictionary": "build_dictionary",
