@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmill.llm.tables import saved
-from textmill.llm.wordbatch import split_by_bytes, split_words, text_column
+from textmill.llm.wordbatch import buffer_of, from_bytes, lower_ascii, split_by_bytes, split_words, text_column
 
 SLICE_BYTES = 4 << 20
 PIECES_PER_TASK = 200_000
@@ -41,6 +41,64 @@ def word_ids(words: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter((i for e in encoded for i in e), np.uint32, start[-1]), start
 
 
+_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+_DIGIT = np.array([48 <= b <= 57 for b in range(256)])
+_PRINTED = np.array([32 < b < 127 for b in range(256)])
+
+
+def in_pieces(texts: pa.Array) -> pa.Array:
+    """``texts`` in lower case with a space after every run of ASCII letters and every digit that another
+    printed ASCII character follows, so that there are fewer distinct words.
+
+    For a tokenizer that lower-cases and cuts words there anyway, ids stay the same.  Texts that may hold its special
+    tokens, which are in angle brackets and bars, are left as they are.
+    """
+    raw, offsets = buffer_of(texts)
+    if ((raw[:-1] == ord("<")) & (raw[1:] == ord("|"))).any():
+        return texts
+    last, next_ = raw[:-1], raw[1:]
+    cut = (_LETTER[last] & ~_LETTER[next_] | _DIGIT[last]) & _PRINTED[next_]
+    at = np.flatnonzero(cut) + 1
+    return lower_ascii(from_bytes(np.insert(raw, at, 32), offsets + np.searchsorted(at, offsets)))
+
+
+class WordTable:
+    """The ids of words met so far; it starts anew when it has grown beyond ``limit`` ids."""
+
+    def __init__(self, tokenizer, limit: int = 4 << 20):
+        self.tokenizer, self.limit = tokenizer, limit
+        # A special token between words keeps them apart, so that one call encodes many.
+        special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items() if t.special and not (t.lstrip or t.rstrip)}
+        self.mark, self.mark_id = next(iter(special.items()), (None, -1))
+        self.clear()
+
+    def clear(self) -> None:
+        self.number: dict[str, int] = {}
+        self.ids, self.start = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words in order, and where each word's ids begin."""
+        if self.mark is None or any(self.mark in w for w in words):
+            return word_ids(pa.array(words), self.tokenizer)
+        text = self.mark.join(words)
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        marks = np.flatnonzero(ids == self.mark_id)
+        return np.delete(ids, marks), np.concatenate(([0], marks - np.arange(len(marks)), [len(ids) - len(marks)]))
+
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        """Each word's place in ``start``, which has where its ids begin in ``ids``."""
+        words = words.to_pylist()
+        if len(self.ids) > self.limit:
+            self.clear()
+        new = [w for w in words if w not in self.number]
+        if new:
+            ids, start = self.encoded(new)
+            self.number.update(zip(new, range(len(self.start) - 1, len(self.start) - 1 + len(new))))
+            self.start = np.concatenate((self.start, len(self.ids) + start[1:]))
+            self.ids = np.concatenate((self.ids, ids))
+        return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+
+
 def gathered(values: np.ndarray, start: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The runs ``values[start[p]:start[p + 1]]`` for each pick, one after another, and where each begins."""
     size = np.diff(start)[picks]
@@ -51,19 +109,21 @@ def gathered(values: np.ndarray, start: np.ndarray, picks: np.ndarray) -> tuple[
 def pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int) -> DataFrame:
     """doc_id, piece, start, length, ids_crc32 of every document's pieces of at most ``capacity`` ids.
 
-    ``tokenizer_json`` is a tokenizer whose ids of a text are those of its white-space
-    separated words in turn, so each distinct word of a slice is encoded once.
+    ``tokenizer_json`` is a tokenizer that lower-cases, whose ids of a text are those of its white-space separated
+    words in turn, and that cuts a word after ASCII letters and after every digit.  So each distinct part is encoded
+    once by a task.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
-        tokenizer = Tokenizer.from_str(tokenizer_json)
+        table = WordTable(Tokenizer.from_str(tokenizer_json))
         for batch in batches:
             for part in split_by_bytes(batch, "text", SLICE_BYTES):
-                words = split_words(text_column(part))
-                ids, begin = gathered(*word_ids(words.distinct, tokenizer), words.codes)
+                words = split_words(in_pieces(text_column(part)))
+                numbers = table.numbers(words.distinct)
+                ids, begin = gathered(table.ids, table.start, numbers[words.codes])
                 bounds = begin[words.start]
                 rows = []
                 for doc_id, a, b in zip(part.column("doc_id").to_pylist(), bounds[:-1], bounds[1:]):
@@ -131,6 +191,20 @@ def _packed(items: DataFrame, tasks: int, capacity: int, last: bool) -> DataFram
     return dealt.mapInArrow(work, _BIN)
 
 
+def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per item of the bins (sequence_id, items), with its offset in the bin."""
+    for batch in batches:
+        items = batch.column("items")
+        inner = np.asarray(items.offsets, np.int64)
+        content, size = items.flatten(), np.diff(inner)
+        length = content.field("length").to_numpy()
+        before = np.cumsum(length) - length
+        first = np.repeat(inner[:-1] - inner[0], size)
+        columns = {f.name: content.field(i) for i, f in enumerate(content.type)}
+        yield pa.record_batch(columns | {
+            "sequence_id": pa.array(np.repeat(batch.column("sequence_id").to_numpy(), size)), "offset": pa.array(before - before[first])})
+
+
 def packed_sequences(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """doc_id, piece, start, length, ids_crc32, sequence_id and offset for every piece of ``docs``.
 
@@ -155,6 +229,4 @@ def packed_sequences(docs: DataFrame, tokenizer_json: str, capacity: int = 4096,
     for more in done[1:]:
         bins = bins.union(more)
     numbered = bins.select(F.monotonically_increasing_id().alias("sequence_id"), "items")
-    placed = numbered.select("sequence_id", F.posexplode("items").alias("at", "item"), "items")
-    before = F.aggregate(F.slice("items", F.lit(1), F.col("at")), F.lit(0).cast("long"), lambda total, x: total + x["length"])
-    return placed.select("item.*", "sequence_id", before.alias("offset"))
+    return numbered.mapInArrow(_placed, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
