@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textmill.functions.bags import count_values, flat_bag, flatten_bag, let, summed_pairs
-from textmill.operators.encoding import BROADCAST_MAX_TERMS
+from textmill.operators.encoding import mapped, side_table
 from textmill.plans import inputs
 from textmill.session import output_path, shared_dir
 from textmill.sources import files
@@ -196,8 +196,7 @@ def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_side(dictionary: DataFrame) -> DataFrame:
-    side = dictionary.select("term_id", "term")
-    return F.broadcast(side) if dictionary.count() <= BROADCAST_MAX_TERMS else side
+    return side_table(dictionary.select("term_id", "term"))
 
 
 def decode_bags(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,20 +345,10 @@ def remap_ids(encoded: DataFrame, old: DataFrame, new: DataFrame, keys: list[str
     negative ids are dropped; order and repeats are kept; a null array stays null.
     """
     mapping = old.select(F.col("term_id").alias("old_id"), "term").join(
-        new.select(F.col("term_id").alias("new_id"), "term"), "term"
+        new.select(F.col("term_id").cast("int").alias("new_id"), "term"), "term"
     ).select("old_id", "new_id")
-    mapping = F.broadcast(mapping) if old.count() <= BROADCAST_MAX_TERMS else mapping
-    exploded = encoded.select(*keys, "doc_id", F.col("term_ids").isNull().alias("_null"),
-                              F.posexplode_outer("term_ids").alias("pos", "old_id"))
-    joined = exploded.join(mapping, "old_id", "left")
-    grouped = joined.groupBy(*keys, "doc_id", "_null").agg(
-        F.array_sort(F.collect_list(F.when(F.col("new_id").isNotNull(), F.struct("pos", "new_id")))).alias("_p")
-    )
-    return grouped.select(
-        *keys,
-        "doc_id",
-        F.when(~F.col("_null"), F.transform("_p", lambda x: x["new_id"].cast("int"))).alias("term_ids"),
-    )
+    remapped = mapped(encoded.withColumn("_null", F.col("term_ids").isNull()), mapping, [*keys, "doc_id", "_null"], "term_ids", "term_ids")
+    return remapped.select(*keys, "doc_id", F.when(~F.col("_null"), F.col("term_ids")).alias("term_ids"))
 
 
 def remap_encoded_ids(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

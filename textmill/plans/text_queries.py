@@ -14,7 +14,7 @@ from textmill.functions import analysis as A
 from textmill.functions import pages as P
 from textmill.functions.bags import count_values, flat_bag, value_counts
 from textmill.operators import dictionary as D
-from textmill.operators.encoding import dictionary_side, encode, keep_known
+from textmill.operators.encoding import encode, keep_known, side_table
 from textmill.operators.ranking import top_k_per_group
 from textmill.plans import inputs
 from textmill.plans.inputs import RECORD_KEYS
@@ -218,7 +218,7 @@ def profile_tokens(tokens: DataFrame, analyser: str, df_threshold: int = D.DEFAU
     dict_summary = frequent.agg(
         a, F.count(F.lit(1)).alias("dictionary_terms"), F.coalesce(F.sum("total_id"), F.lit(0)).alias("kept_tokens")
     )
-    side = dictionary_side(frequent.select("term", F.lit(0).alias("term_id")))
+    side = side_table(frequent.select("term"))
     nonempty = (
         per_record.where("has_id")
         .select(*RECORD_KEYS, F.col("c.value").alias("term"))
