@@ -170,6 +170,8 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 if row["bundle"] != name:
+                    if file is not None:
+                        file.close()
                     name = row["bundle"]
                     file = store.open_input_file(f"{base}/{name}")
                     sizes = frame_sizes(file, file.size())
@@ -177,9 +179,13 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
                 packed, size = sizes[row["frame"]]
                 plain = decompressor.decompress(file.read(packed), max_output_size=size)
                 yield _pages(plain, row["offsets"])
+        if file is not None:
+            file.close()
 
     schema = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
-    return frames.repartition("bundle").sortWithinPartitions("bundle", "frame").mapInArrow(work, schema)
+    # As many tasks as bundles: the index is small, so its size says nothing about the work.
+    bundles = index.select("bundle").distinct().count()
+    return frames.repartition(max(bundles, 1), "bundle").sortWithinPartitions("bundle", "frame").mapInArrow(work, schema)
 
 
 def _pages(plain: bytes, offsets: list[int]) -> pa.RecordBatch:
