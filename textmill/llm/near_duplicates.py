@@ -231,7 +231,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     stars = members.where("set_id <> centre").select(
         F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b")).distinct()
     wanted = members.select("set_id").distinct().join(classes.select("set_id", "first_id"), "set_id")
-    sources = docs.join(wanted.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    # Classes of rows without an id are found again among all such rows.
+    sources = docs.join(wanted.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi").union(docs.where("doc_id is null"))
     sets = saved(_full_sets(sources, shingle_words).groupBy("set_id").agg(F.first("shingles").alias("shingles")), "sets")
     links = saved(_confirmed(stars, sets, percent), "star-links")
     labels = components(links)
