@@ -2,15 +2,15 @@
 
 A text is cut before runs of white space, where no token can cross.  Sixteen such stretches make a
 leaf, and a segment tree over the leaves keeps sums of characters and tokens.  An edit finds its
-leaves by descending the tree, takes in the neighbour on either side as context, encodes only
-that region, and corrects the sums on the way to the root.
+leaves by descending the tree and takes in the neighbour on either side as context.  Edits whose leaves
+overlap share a region, which is encoded once and cut into leaves again; the sums are corrected on the way
+to the root.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -47,32 +47,57 @@ def find_leaf(tree: np.ndarray, place: int) -> tuple[int, int]:
     return node, before
 
 
-def apply_edit(tree: np.ndarray, text: str, start: int, stop: int, new: str, count: Callable[[str], int]) -> tuple[str, int]:
-    """Replace ``text[start:stop]`` and correct ``tree`` in place; returns the text and the tokens encoded."""
-    total = int(tree[1, 0])
-    start, stop = min(max(start, 0), total), min(max(stop, start, 0), total)
-    if not total:
+def regions(tree: np.ndarray, text: str, edits: list[dict]) -> list[tuple[int, int, int, int, str]]:
+    """What ``edits`` touch: first and last leaf, where their characters begin and end, and their new text."""
+    total, found = int(tree[1, 0]), []
+    for edit in sorted(edits, key=lambda e: (e["start"], e["stop"])):
+        start = min(max(edit["start"], 0), total)
+        stop = min(max(edit["stop"], start), total)
         first = last = len(tree) // 2
-        low, high = 0, 0
-    else:
-        first, low = find_leaf(tree, min(start, total - 1))
-        if low:
-            first, low = find_leaf(tree, low - 1)
-        last, begin = find_leaf(tree, max(min(stop, total) - 1, min(start, total - 1)))
-        high = begin + int(tree[last, 0])
-        if high < total:
-            last, begin = find_leaf(tree, high)
+        low = high = 0
+        if total:
+            first, low = find_leaf(tree, min(start, total - 1))
+            if low:
+                first, low = find_leaf(tree, low - 1)
+            last, begin = find_leaf(tree, max(stop - 1, min(start, total - 1)))
             high = begin + int(tree[last, 0])
-    region = text[low:start] + new + text[stop:high]
-    tokens = count(region)
+            if high < total:
+                last, begin = find_leaf(tree, high)
+                high = begin + int(tree[last, 0])
+        if found and first <= found[-1][1]:
+            found[-1][1], found[-1][3] = max(last, found[-1][1]), max(high, found[-1][3])
+        else:
+            found.append([first, last, low, high, []])
+        found[-1][4].append((start, stop, edit["replacement"] or ""))
+    out = []
+    for first, last, low, high, changes in found:
+        parts, at = [], low
+        for start, stop, new in changes:
+            parts += text[at:start], new
+            at = stop
+        out.append((first, last, low, high, "".join([*parts, text[at:high]])))
+    return out
+
+
+def set_leaves(tree: np.ndarray, first: int, last: int, stretches: np.ndarray) -> None:
+    """Deal stretches (characters, tokens) evenly to the leaves from ``first`` to ``last`` and correct all sums above."""
     tree[first : last + 1] = 0
-    tree[first] = len(region), tokens
+    np.add.at(tree, first + np.arange(len(stretches)) * (last + 1 - first) // max(len(stretches), 1), stretches)
     first, last = first // 2, last // 2
     while first:
         nodes = np.arange(first, last + 1)
         tree[nodes] = tree[2 * nodes] + tree[2 * nodes + 1]
         first, last = first // 2, last // 2
-    return text[:low] + region + text[high:], tokens
+
+
+def measured(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """Characters and tokens of every stretch of all texts, and where each text's stretches begin."""
+    raw, offsets = buffer_of(texts)
+    cuts = space_cuts(raw, offsets)
+    coded = from_bytes(raw, cuts).dictionary_encode()
+    tokens = np.diff(word_ids(coded.dictionary, tokenizer)[1])[np.asarray(coded.indices, np.int64)]
+    chars = np.diff(np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))[cuts])
+    return np.stack((chars, tokens), axis=1), np.searchsorted(cuts, offsets)
 
 
 def _tokenizer(tokenizer_json: str):
@@ -93,20 +118,12 @@ def counted(docs: DataFrame, tokenizer_json: str, edits: Column) -> DataFrame:
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             texts = text_column(batch)
-            raw, offsets = buffer_of(texts)
-            cuts = space_cuts(raw, offsets)
-            coded = from_bytes(raw, cuts).dictionary_encode()
-            tokens = np.diff(word_ids(coded.dictionary, tokenizer)[1])[np.asarray(coded.indices, np.int64)]
-            tokens = np.concatenate(([0], np.cumsum(tokens)))
-            chars = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))[cuts]
-            place = np.searchsorted(cuts, offsets)
-            trees = []
-            for a, b in zip(place[:-1], place[1:]):
-                edge = np.append(np.arange(a, b, LEAF), b)
-                trees.append(tree_of(np.stack((np.diff(chars[edge]), np.diff(tokens[edge])), axis=1)).ravel())
+            stretches, place = measured(texts, tokenizer)
+            sums = np.concatenate((np.zeros((1, 2), np.int64), np.cumsum(stretches, axis=0)))
+            trees = [tree_of(np.diff(sums[np.append(np.arange(a, b, LEAF), b)], axis=0)).ravel() for a, b in zip(place[:-1], place[1:])]
             return pa.record_batch({
                 "doc_id": batch.column("doc_id"), "text": texts.cast(pa.string()), "edits": batch.column("edits"),
-                "n_tokens": tokens[place[1:]] - tokens[place[:-1]], "tree": pa.array(trees, pa.list_(pa.int64()))})
+                "n_tokens": sums[place[1:], 1] - sums[place[:-1], 1], "tree": pa.array(trees, pa.list_(pa.int64()))})
 
         yield from batch_mapper("text", work)(batches)
 
@@ -125,21 +142,22 @@ def recounted(state: DataFrame, tokenizer_json: str) -> DataFrame:
     def run(batches):
         tokenizer = _tokenizer(tokenizer_json)
 
-        def count(text: str) -> int:
-            return len(tokenizer.encode(text, add_special_tokens=False).ids)
-
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            texts, trees, sizes = [], [], []
-            for text, tree, edits in zip(batch.column("text"), batch.column("tree"), batch.column("edits")):
-                text, tree = text.as_py(), np.array(tree.values, np.int64).reshape(-1, 2)
-                encoded = 0
-                edits = edits.as_py() or []
-                for edit in sorted(edits, key=lambda e: -e["start"]):  # from the end, so that places stay right
-                    text, n = apply_edit(tree, text, edit["start"], edit["stop"], edit["replacement"] or "", count)
-                    encoded += n
-                texts.append(text)
-                trees.append(tree.ravel())
-                sizes.append((len(edits), int(tree[1, 1]), encoded))
+            trees = [np.array(t.values, np.int64).reshape(-1, 2) for t in batch.column("tree")]
+            edits, texts = (batch.column(c).to_pylist() for c in ("edits", "text"))
+            touched = [regions(tree, text, e or []) for tree, text, e in zip(trees, texts, edits)]
+            stretches, place = measured(pa.array([r[4] for rows in touched for r in rows], pa.large_string()), tokenizer)
+            at, sizes = 0, []
+            for i, (tree, text, own) in enumerate(zip(trees, texts, touched)):
+                parts, end, encoded = [], 0, 0
+                for first, last, low, high, new in own:
+                    region = stretches[place[at] : place[at + 1]]
+                    set_leaves(tree, first, last, region)
+                    parts += text[end:low], new
+                    end, at, encoded = high, at + 1, encoded + int(region[:, 1].sum())
+                texts[i] = "".join([*parts, text[end:]])
+                sizes.append((len(edits[i] or []), int(tree[1, 1]), encoded))
+            trees = [t.ravel() for t in trees]
             n_edits, new, encoded = zip(*sizes)
             return pa.record_batch({
                 "doc_id": batch.column("doc_id"), "text": pa.array(texts, pa.string()), "tree": pa.array(trees, pa.list_(pa.int64())),
