@@ -14,7 +14,7 @@ from textmill.llm import line_quality, packing, toxicity
 from textmill.llm.near_duplicates import near_duplicate_groups
 from textmill.llm.queries import tokenizer_json
 from textmill.llm.supervision import DECISION
-from textmill.llm.tables import saved
+from textmill.llm.tables import saved, unused_name
 
 
 def _labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,12 +37,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are told apart by a key of their own, so those without an id and those that share one are
     judged by their texts alone.  Rows without words stay.
     """
-    keyed = saved(docs.withColumn("row", F.monotonically_increasing_id()), "keyed-documents")
-    groups = near_duplicate_groups(keyed.select(F.col("row").alias("doc_id"), "text"))
-    groups = groups.select(F.col("doc_id").alias("row"), "component_id").join(keyed.select("row", "doc_id"), "row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"]
-    kept = groups.groupBy("component_id").agg(first.alias("row")).select("row")
-    return keyed.join(kept, "row", "left_semi").select(*docs.columns)
+    row = unused_name(docs, "row")
+    keyed = saved(docs.withColumn(row, F.monotonically_increasing_id()), "keyed-documents")
+    ids = keyed.select(F.col(row).alias("key"), F.col("doc_id").alias("name"))
+    groups = near_duplicate_groups(keyed.select(F.col(row).alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("key"), "component_id").join(ids, "key")
+    first = F.min(F.struct(F.col("name").isNull().alias("unnamed"), "name", "key"))["key"]
+    kept = groups.groupBy("component_id").agg(first.alias(row)).select(row)
+    return keyed.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
