@@ -9,9 +9,11 @@ bounded size and adds up the tokens whose pairs belong to them.
 
 A pair's probability is its count over that of its first word, mixed with the second word's own
 add-one probability.  How much pairs tell differs from text to text, so a text's probability is the
-mean over several mixing weights; it never falls far below that of its words alone.  Word counts are
-exact and pair counts are taken at the lower edge of their level, so probabilities add up to one at
-most, but for the filter's rare false hits.
+mean over several mixing weights; it never falls far below that of its words alone.  The most frequent
+words have exact counts, which every task gets.  The counts of the others are in the filter too, each in
+the block of the pairs that end with the word.  Counts from the filter are taken at the lower edge of their
+level, and a first word that is not frequent counts as if it were almost so; so probabilities add up to one
+at most, but for the filter's rare false hits.
 """
 
 from __future__ import annotations
@@ -26,13 +28,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmill.llm.tables import saved
-from textmill.llm.wordbatch import Words, batch_mapper, distinct_per_text, hash_strings, mix, split_words, text_column
+from textmill.llm.wordbatch import Words, batch_mapper, hash_strings, mix, split_by_bytes, split_words, text_column
 
 # The most bytes of the filter that one pass broadcasts.
 PASS_BYTES = 64 << 20
 # The least number of blocks, and the training tokens for each in larger corpora.
 BLOCKS, BLOCK_TOKENS = 4096, 1 << 15
+# Blocks that one task fills together, and n-grams that a task sums before it passes them on.
+PART_BLOCKS, HELD_GRAMS = 32, 1 << 21
 BITS_PER_KEY, PROBES = 12, 6
+KEYS = ("row", "doc_id", "training")
 MAX_LEVEL = 40
 # The most words whose exact counts are broadcast (16 bytes each).
 COMMON_WORDS = 1 << 21
@@ -40,6 +45,10 @@ COMMON_WORDS = 1 << 21
 MIXTURES = (0.0, 0.02, 0.1, 0.5, 0.9)
 # The end of a text, also what its first word follows; no word hashes to a chosen number.
 END = np.uint64(0x5DEECE66D1234567)
+# The bits of a hash below those that choose its block.
+_BELOW_BLOCK = np.uint64((1 << 40) - 1)
+# Hashes of 56 bits tell n-grams apart and take less room on their way.
+_KEPT = np.uint64(2**64 - 256)
 
 
 def _sequence(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -51,11 +60,24 @@ def _sequence(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return tokens, start
 
 
-def _pairs(tokens: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """A hash of each token with the one before it; a text's first follows an end."""
+def _joined(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """The bits of ``high`` that choose a block, with the rest of ``low``."""
+    return (high & ~_BELOW_BLOCK) | (low & _BELOW_BLOCK & _KEPT)
+
+
+def _pairs(tokens: np.ndarray, start: np.ndarray, rare: np.ndarray) -> np.ndarray:
+    """A hash of each token with the one before it; a text's first follows an end.
+
+    Pairs that end with the same ``rare`` word share a block, which also has that word's own count.
+    """
     before = np.concatenate((tokens[:1], tokens[:-1]))
     before[start[:-1]] = END
-    return mix(tokens ^ mix(before, 11), 12)
+    pairs = mix(tokens ^ mix(before, 11), 12)
+    return np.where(rare, _joined(mix(tokens, 13), pairs), pairs & _KEPT)
+
+
+def _word_grams(words: np.ndarray) -> np.ndarray:
+    return _joined(mix(words, 13), mix(words, 14))
 
 
 def _tokenised(docs: DataFrame) -> DataFrame:
@@ -77,11 +99,11 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy().view(np.uint64), start - start[0]
 
 
-def _counted(texts: DataFrame, grams: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """gram and n within a slice of the training texts; ``grams`` makes them of tokens and texts' begins."""
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """gram and n: the words of each slice of the training texts."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        gram, n = np.unique(grams(*_tokens(batch)), return_counts=True)
+        gram, n = np.unique(_tokens(batch)[0], return_counts=True)
         return pa.record_batch({"gram": gram.view(np.int64), "n": n.astype(np.int64)})
 
     return texts.where("training").select("tokens").mapInArrow(batch_mapper("tokens", work), "gram long, n long")
@@ -130,14 +152,61 @@ class CountFilter:
         return np.where(found > 0, 2.0 ** (found - 1), 0)
 
 
-def filter_blocks(counts: DataFrame, blocks: int) -> DataFrame:
-    """block, size and content (bytes) of the filter of slice counts (gram, n), for blocks with keys."""
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams in order, and the sums of their counts."""
+    grams, n = (np.concatenate(p) for p in zip(*parts))
+    order = np.argsort(grams)
+    grams, n = grams[order], n[order]
+    first = np.flatnonzero(np.concatenate((grams[:1] == grams[:1], grams[1:] != grams[:-1])))
+    return grams[first], np.add.reduceat(n, first) if len(first) else n
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones and so on, which compress well for values in order."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(raw: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
+def gram_counts(texts: DataFrame, make: Callable[[np.ndarray, np.ndarray], np.ndarray], blocks: int) -> DataFrame:
+    """part, grams and counts: the n-grams of the training texts, summed within a task and packed by runs of blocks.
+
+    ``make`` turns tokens and texts' begins into n-grams.
+    """
+
+    def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        grams, n = _summed(held)
+        part = block_of(grams, blocks) // PART_BLOCKS
+        order = np.argsort(part, kind="stable")
+        own, first = np.unique(part[order], return_index=True)
+        cuts = [order[a:b] for a, b in zip(first, [*first[1:], len(order)])]
+        return pa.record_batch({"part": own, "grams": [_planes(grams[c]) for c in cuts], "counts": [_planes(n[c].astype(np.uint32)) for c in cuts]})
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b.column("gram").to_numpy().view(np.uint64), level(b.column("n").to_numpy())) for b in batches]
-        if not parts:
-            return
-        grams, q = (np.concatenate(p) for p in zip(*parts))
+        held, size = [], 0
+        for batch in batches:
+            for slice_ in split_by_bytes(batch, "tokens"):
+                held.append(np.unique(make(*_tokens(slice_)), return_counts=True))
+                size += len(held[-1][0])
+                if size > HELD_GRAMS:
+                    yield packed(held)
+                    held, size = [], 0
+        if size:
+            yield packed(held)
+
+    return texts.where("training").select("tokens").mapInArrow(work, "part long, grams binary, counts binary")
+
+
+def filter_blocks(counts: DataFrame, blocks: int) -> DataFrame:
+    """block, size and content (bytes) of the filter of packed counts, for blocks with keys."""
+
+    def work(table: pa.Table) -> pa.Table:
+        grams, n = _summed([(_from_planes(g.as_py(), np.uint64), _from_planes(c.as_py(), np.uint32).astype(np.int64))
+                            for g, c in zip(table["grams"], table["counts"])])
+        q = level(n)
         own, at = np.unique(block_of(grams, blocks), return_inverse=True)
         size = np.ceil(np.bincount(at, q) * BITS_PER_KEY / 8).astype(np.int64)
         start = np.concatenate(([0], np.cumsum(size)))
@@ -149,13 +218,9 @@ def filter_blocks(counts: DataFrame, blocks: int) -> DataFrame:
             for probe in range(PROBES):
                 bits[8 * start[at] + _bit(keys, probe, size[at])] = True
         content = np.packbits(bits, bitorder="little")
-        for b, low, high in zip(own.tolist(), start[:-1], start[1:]):
-            yield pa.record_batch({"block": [b], "size": [int(high - low)], "content": [content[low:high].tobytes()]})
+        return pa.table({"block": own, "size": size, "content": [content[a:b].tobytes() for a, b in zip(start[:-1], start[1:])]})
 
-    # Dealt by block before counting, so that one shuffle serves both the counts and the blocks.
-    block = F.pmod(F.shiftrightunsigned("gram", 40), F.lit(blocks)).alias("block")
-    totals = counts.select(block, "gram", "n").repartition("block").groupBy("block", "gram").agg(F.sum("n").alias("n"))
-    return saved(totals.mapInArrow(work, "block long, size long, content binary"), "count-filter")
+    return saved(counts.groupBy("part").applyInArrow(work, "block long, size long, content binary"), "count-filter")
 
 
 def passes(start: np.ndarray, limit: int) -> list[tuple[int, int]]:
@@ -176,8 +241,8 @@ def _loaded(stored: DataFrame, start: np.ndarray, first: int, end: int) -> Count
     return result
 
 
-def _common(vocabulary: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
-    """The most frequent words (hashes in order, counts), at most COMMON_WORDS, and their least count.
+def _common(vocabulary: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The most frequent words (hashes in order, counts), at most ``most``, and their least count.
 
     Words are taken by whole steps of an eighth of a doubling in frequency, so the bound follows from
     the sizes of the steps.
@@ -188,7 +253,7 @@ def _common(vocabulary: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
     total, least = 0, 2**62
     for _, count, smallest in sizes:
         total += count
-        if total > COMMON_WORDS:
+        if total > most:
             break
         least = smallest
     table = vocabulary.where(F.col("n") >= least).select("gram", "n").toArrow()
@@ -205,47 +270,55 @@ def _looked_up(grams: np.ndarray, known: np.ndarray, n: np.ndarray) -> np.ndarra
     return np.where(known[at] == grams, n[at], 0)
 
 
-def _with_rare(texts: DataFrame, rare: DataFrame, common: Broadcast) -> DataFrame:
-    """``texts`` with the exact counts of each row's words that are not common, as ``rare`` (gram, n)."""
+def _rare_sums(texts: DataFrame, rare: DataFrame, common: Broadcast) -> DataFrame:
+    """What the words of ``rare`` (gram, n) add to each text's n_known and base_score."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         tokens, start = _tokens(batch)
-        text = np.repeat(np.arange(batch.num_rows), np.diff(start))
-        other = _looked_up(tokens, *common.value) == 0
-        grams, start = distinct_per_text(tokens[other], text[other], batch.num_rows)
-        return pa.record_batch({"row": np.repeat(batch.column("row").to_numpy(), np.diff(start)), "gram": grams.view(np.int64)})
+        other = np.flatnonzero(_looked_up(tokens, *common.value) == 0)
+        text = pa.array(np.repeat(np.arange(batch.num_rows), np.diff(start))[other])
+        return pa.record_batch({c: batch.column(c).take(text) for c in KEYS} | {"gram": tokens[other].view(np.int64)})
+
+    found = texts.select(*KEYS, "tokens").mapInArrow(batch_mapper("tokens", work), "row long, doc_id long, training boolean, gram long")
+    return found.join(rare, "gram").groupBy(*KEYS).agg(F.count("*").alias("n_known"), F.sum(F.log10(F.col("n") + 1)).alias("base_score"))
 
-    found = texts.select("row", "tokens").mapInArrow(batch_mapper("tokens", work), "row long, gram long").join(rare, "gram")
-    found = found.groupBy("row").agg(F.collect_list(F.struct("gram", "n")).alias("rare"))
-    return saved(texts.join(found, "row", "left"), "tokens")
 
+def _pass(
+    texts: DataFrame, common: Broadcast, least: int, part: Broadcast, first: int, end: int, blocks: int, floor: int
+) -> DataFrame:
+    """Sums over those tokens of each text whose pairs belong to the blocks from ``first`` to before ``end``.
 
-def _pass(texts: DataFrame, common: Broadcast, part: Broadcast, first: int, end: int, blocks: int, floor: int) -> DataFrame:
-    """Sums over those tokens of each text whose pairs belong to the blocks from ``first`` to before ``end``."""
+    A word that is not common occurs fewer than ``least`` times; n_known and base_score count it as unknown.
+    """
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         tokens, start = _tokens(batch)
         kinds, back = np.unique(tokens, return_inverse=True)
         n = _looked_up(kinds, *common.value)
-        if "rare" in batch.schema.names:
-            grams, counts = (c.to_numpy() for c in batch.column("rare").flatten().flatten())
-            grams, place = np.unique(grams.view(np.uint64), return_index=True)
-            n = np.maximum(n, _looked_up(kinds, grams, counts[place]))
         count = n[back]
-        before = np.concatenate((count[:1], count[:-1]))
-        before[start[:-1]] = count[-1]  # the last token is an end
-        pairs = _pairs(tokens, start)
+        most = np.where(count > 0, count, least - 1)
+        before = np.concatenate((most[:1], most[:-1]))
+        before[start[:-1]] = most[-1]  # the last token is an end
+        pairs = _pairs(tokens, start, count == 0)
         block = block_of(pairs, blocks)
         own = np.flatnonzero((block >= first) & (block < end))
-        distinct, place = np.unique(pairs[own], return_inverse=True)
-        pair = CountFilter(*part.value).counts(distinct, block_of(distinct, blocks) - first)[place]
+        stored = CountFilter(*part.value)
+
+        def counted(grams: np.ndarray) -> np.ndarray:
+            distinct, place = np.unique(grams, return_inverse=True)
+            return stored.counts(distinct, block_of(distinct, blocks) - first)[place]
+
+        pair = counted(pairs[own])
+        rare = own[count[own] == 0] if least > 1 else own[:0]
+        count = count.astype(float)
+        count[rare] = np.minimum(counted(_word_grams(tokens[rare])), least - 1)
         after = np.minimum(pair, before[own]) / np.maximum(before[own], 1)
         alone = (count[own] + 1) / floor
         text = np.repeat(np.arange(batch.num_rows), np.diff(start))[own]
         total = lambda x: np.bincount(text, x, batch.num_rows)
         return pa.record_batch({
             "row": batch.column("row"), "doc_id": batch.column("doc_id"), "training": batch.column("training"),
-            "n_tokens": np.bincount(text, minlength=batch.num_rows), "n_known": total(count[own] > 0).astype(np.int64),
+            "n_tokens": np.bincount(text, minlength=batch.num_rows), "n_known": total(n[back[own]] > 0).astype(np.int64),
             "base_score": total(np.log10((n + 1) / floor)[back[own]]),
             **{f"mixture_{i}": total(np.log10(share * after + (1 - share) * alone)) for i, share in enumerate(MIXTURES)},
         })
@@ -267,16 +340,20 @@ def text_scores(docs: DataFrame, training: Column, pass_bytes: int = PASS_BYTES)
     """
     context = docs.sparkSession.sparkContext
     texts = _tokenised(docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training")))
-    words = _counted(texts, lambda tokens, start: tokens)
-    vocabulary = saved(words.groupBy("gram").agg(F.sum("n").alias("n")), "vocabulary")
+    vocabulary = saved(_word_counts(texts).groupBy("gram").agg(F.sum("n").alias("n")), "vocabulary")
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    grams, counts, least = _common(vocabulary)
+    grams, counts, least = _common(vocabulary, COMMON_WORDS)
     common = context.broadcast((grams, counts))
-    if len(grams) < distinct:
-        texts = _with_rare(texts, vocabulary.where(F.col("n") < least), common)
+    if len(grams) == distinct:
+        least = 1
+
+    def model_grams(tokens: np.ndarray, start: np.ndarray) -> np.ndarray:
+        kinds, back = np.unique(tokens, return_inverse=True)
+        rare = (_looked_up(kinds, *common.value) == 0)[back]
+        return np.concatenate((_pairs(tokens, start, rare), _word_grams(tokens[rare])))
 
     blocks = max(BLOCKS, -(-tokens // BLOCK_TOKENS))
-    stored = filter_blocks(_counted(texts, _pairs), blocks)
+    stored = filter_blocks(gram_counts(texts, model_grams, blocks), blocks)
     sizes = stored.select("block", "size").toArrow()
     size = np.zeros(blocks, np.int64)
     size[sizes["block"].to_numpy()] = sizes["size"].to_numpy()
@@ -285,12 +362,13 @@ def text_scores(docs: DataFrame, training: Column, pass_bytes: int = PASS_BYTES)
     for first, end in passes(start, pass_bytes):
         loaded = _loaded(stored, start, first, end)
         part = context.broadcast((loaded.content, loaded.start))
-        sums = _pass(texts, common, part, first, end, blocks, tokens + distinct + 1)
+        sums = _pass(texts, common, least, part, first, end, blocks, tokens + distinct + 1)
         part.destroy()
         scored = sums if scored is None else scored.union(sums)
 
-    added = [c for c in scored.columns if c not in ("row", "doc_id", "training")]
-    scored = scored.groupBy("row", "doc_id", "training").agg(*(F.sum(c).alias(c) for c in added))
+    if least > 1:
+        scored = scored.unionByName(_rare_sums(texts, vocabulary.where(F.col("n") < least), common), allowMissingColumns=True)
+    scored = scored.groupBy(*KEYS).agg(*(F.sum(c).alias(c) for c in scored.columns if c not in KEYS))
     each = [F.col(f"mixture_{i}") for i in range(len(MIXTURES))]
     best = F.greatest(*each)
     mean = sum((F.pow(F.lit(10.0), x - best) for x in each), F.lit(0.0)) / len(each)
