@@ -86,8 +86,10 @@ def lines_of(batch: pa.RecordBatch) -> Lines:
     return Lines(np.concatenate([np.ones((len(measures), 1)), measures, before, after], axis=1), chars[full].astype(float), start)
 
 
-def marginals(evidence: np.ndarray, start: np.ndarray, tie: float) -> np.ndarray:
-    """Each line's probability of being good.
+def marginals(evidence: np.ndarray, start: np.ndarray, tie: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's probability of being good, and that of having the same label as the next line.
+
+    The latter has a value for each line but the last; where a text ends it means nothing.
 
     ``evidence`` is a line's log odds by itself and ``tie`` the log weight of two neighbours being
     equal.  All texts move forward and back together, one line a step, in log odds.
@@ -109,7 +111,9 @@ def marginals(evidence: np.ndarray, start: np.ndarray, tie: float) -> np.ndarray
     for step in range(1, len(active)):
         at = last[: active[step]] - step
         backward[at] = passed(backward[at + 1] + evidence[at + 1])
-    return sigmoid(forward + evidence + backward)
+    left, right = (forward + evidence)[:-1], (backward + evidence)[1:]
+    agree = sigmoid(tie + np.logaddexp(left + right, 0) - np.logaddexp(left, right))
+    return sigmoid(forward + evidence + backward), agree
 
 
 @dataclass
@@ -123,7 +127,7 @@ class Model:
         quality = np.zeros(len(lines.start) - 1)
         if len(lines.length):
             evidence = lines.measures @ self.weights if len(self.weights) else np.zeros(len(lines.length))
-            good = marginals(evidence, lines.start, self.tie)
+            good, _ = marginals(evidence, lines.start, self.tie)
             owner = np.repeat(np.arange(len(quality)), np.diff(lines.start))
             total = np.bincount(owner, lines.length, len(quality))
             quality = np.bincount(owner, lines.length * good, len(quality)) / np.maximum(total, 1)
@@ -134,11 +138,22 @@ class Model:
         return shifted(self.logits(lines_of(batch)), self.cut)
 
 
+def gradient(lines: Lines, label: np.ndarray, each: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The slope of the lines' log likelihood in every weight, the last of which ties neighbours.
+
+    It is the observed minus the expected total, the latter from the marginals.  ``label`` and
+    ``each``, the weight in the likelihood, are the same for all lines of a text.
+    """
+    good, agree = marginals(lines.measures @ weights[:-1], lines.start, weights[-1])
+    inner = np.ones(len(good), bool)
+    inner[lines.start[:-1][np.diff(lines.start) > 0]] = False
+    return np.append(lines.measures.T @ (each * (label - good)), (each[1:] * inner[1:] * (1 - agree)).sum())
+
+
 def train(batch: pa.RecordBatch, y: np.ndarray, weight: np.ndarray) -> Model:
     """Maximise the likelihood of the line labels given the lines, by gradient ascent with Adam.
 
-    The gradient of a weight is its observed minus its expected total, the latter from the
-    marginals; each document counts as much as any other, whatever its number of lines.
+    Each document counts as much as any other, whatever its number of lines.
     """
     parts = [lines_of(part) for part in split_by_bytes(batch, "text")]
     if not any(len(part.length) for part in parts):
@@ -148,22 +163,13 @@ def train(batch: pa.RecordBatch, y: np.ndarray, weight: np.ndarray) -> Model:
     if y.min() == y.max():
         return Model(np.zeros(lines.measures.shape[1]), 0.0, -5.0 if len(y) and y[0] == 1 else 0.0)
     owner = np.repeat(np.arange(len(y)), np.diff(lines.start))
-    label = y[owner]
     balance = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
     each = (balance / np.maximum(np.diff(lines.start), 1))[owner]
     each /= each.sum()
-    inner = owner[1:] == owner[:-1]
-    weights, tie = np.zeros(lines.measures.shape[1] + 1), 0.5
+    weights = np.zeros(lines.measures.shape[1] + 1)
     m, v = np.zeros(len(weights)), np.zeros(len(weights))
     for step in range(1, STEPS + 1):
-        tie = weights[-1]
-        good = marginals(lines.measures @ weights[:-1], lines.start, tie)
-        grad = np.zeros(len(weights))
-        grad[:-1] = lines.measures.T @ (each * (label - good))
-        # Neighbours always share their document's label; they are expected to agree this often.
-        agree = good[1:] * good[:-1] + (1 - good[1:]) * (1 - good[:-1])
-        grad[-1] = (each[1:] * inner * (1 - agree)).sum()
-        grad -= PENALTY * weights
+        grad = gradient(lines, y[owner], each, weights) - PENALTY * weights
         m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad**2
         weights += RATE * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
     model = Model(weights[:-1], float(weights[-1]), 0.0)
