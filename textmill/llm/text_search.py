@@ -20,21 +20,26 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textmill.llm.packing import gathered
 from textmill.llm.tables import saved
+from textmill.session import scratch_path
 from textmill.llm.wordbatch import batch_mapper, hash_strings, split_by_bytes, split_words, text_column
 
 K1, B = 1.2, 0.75
 PASS_TERMS = 2_000_000
+# Shards that a task holds at once; each is a few megabytes.
+SHARDS_READ = 2
 # Sums of the same weights in another order differ by less.
 ROUNDING = 6
 # An entry is a term in a block.  Entries lie by block, then term; the postings of an entry lie together.
 SHARD = ("doc_ids array<long>, terms array<long>, block_start array<int>, entry_term array<int>, entry_max array<double>, "
          "posting_start array<int>, place array<int>, weight array<double>")
 
+HITS = "query_id long, doc_id long, score double"
+
 
 def _term_counts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text, term and count of every distinct word of each text; the terms' hashes; the texts' lengths."""
@@ -124,18 +129,30 @@ def top_documents(
     size = terms.agg(F.countDistinct("query_id"), F.count("*")).first()
     if not size[0]:
         return spark.createDataFrame([], "query_id long, rank int, doc_id long, score double")
-    index = saved(inverted_index(docs, total["words"] / total["documents"], block_rows), "postings")
+    path = scratch_path(spark, "postings")
+    inverted_index(docs, total["words"] / total["documents"], block_rows).write.parquet(path)
+    index = _stored_index(spark, path)
     passes = max(-(-size[0] // pass_queries), -(-size[1] // PASS_TERMS))
     results = []
     for number in range(passes):
         part = terms.where(F.pmod(F.xxhash64("query_id"), F.lit(passes)) == number).toArrow()
         if part.num_rows:
-            results.append(saved(_searched(index, _queries(part, total["documents"], common_terms), k, block_rows), "hits"))
+            hits = scratch_path(spark, "hits")
+            _searched(index, _queries(part, total["documents"], common_terms), k, block_rows).write.parquet(hits)
+            results.append(spark.read.schema(HITS).parquet(hits))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return reduce(DataFrame.union, results).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "doc_id", "score")
 
 
+def _stored_index(spark: SparkSession, path: str) -> DataFrame:
+    """The index at ``path``, read a few shards at a time; a session of its own keeps that from other queries."""
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.parquet.columnarReaderBatchSize", SHARDS_READ)
+    reader.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", SHARDS_READ)
+    return reader.read.schema(SHARD).parquet(path)
+
+
 @dataclass
 class Queries:
     """The queries of a pass.  ``dense`` has their weights for the common terms; query numbers
@@ -238,4 +255,4 @@ def _searched(index: DataFrame, asked: Queries, k: int, block_rows: int) -> Data
         row, column = np.nonzero(best > 0)
         yield pa.record_batch({"query_id": asked.ids[row], "doc_id": names[row, column], "score": best[row, column]})
 
-    return index.mapInArrow(work, "query_id long, doc_id long, score double")
+    return index.mapInArrow(work, HITS)
