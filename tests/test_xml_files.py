@@ -7,7 +7,7 @@ import bz2
 import pytest
 
 from tests.test_records import FILES, expected_records
-from textmill.plans.jobs import featurise_dump_job
+from textmill.plans.jobs import featurise_dump_job, ingest_xml_files
 from textmill.sources.chunks import read_xml
 from textmill.sources.records import scan_records
 
@@ -44,3 +44,20 @@ def test_job_with_own_analyser(spark, tmp_path):
     bags = spark.read.parquet(f"{tmp_path}/out/letters/docs-bagsOfWords")
     assert sorted((r.doc_id, list(r.pairs)) for r in bags.collect()) == [(1, [0, 1]), (2, [0, 1])]
     assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 1
+
+
+def test_ingestion_from_a_path(spark, tmp_path):
+    # Made-up dumps; the page without an id and the one that runs on into the next file are no rows.
+    dumps = {"é a+b 1%.xml": "<page><title>A</title><id>7</id></page><page>no id</page><page><id>8</id>", "b.xml": "x</page><page><id>7</id></page>"}
+    (tmp_path / "in").mkdir()
+    for name, text in dumps.items():
+        (tmp_path / "in" / name).write_text(text, encoding="utf-8")
+    for _ in range(2):  # a second run replaces the first one's output
+        pages = ingest_xml_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    want = [("b.xml", len(dumps["b.xml"]), 7, ""), ("é a+b 1%.xml", 39, 7, "A")]
+    stored = spark.read.parquet(str(tmp_path / "out" / "pages"))
+    for table in (pages, stored):
+        assert sorted((r.dump_file, r.end_offset, r.doc_id, r.title) for r in table.collect()) == want
+    assert [r.text for r in spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()] == ["<page>no id</page>"]
+    one = ingest_xml_files(spark, str(tmp_path / "in" / "b.xml"), str(tmp_path / "one"))
+    assert [r.dump_file for r in one.collect()] == ["b.xml"]
