@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from textmill.sources.records import scan_records
+from textmill.sources.records import annotate_chunks, records_from_annotated, scan_records
 
 SCHEMA = "dump_file string, chunk_no bigint, loaded_at timestamp, content string"
 
@@ -69,6 +69,18 @@ def test_no_records(spark):
     df = spark.createDataFrame([("f", 0, None, '<page a="1">x</page>'), ("g", 0, None, "<page><id>1</id>")], SCHEMA)
     assert scan_records(df).count() == 0
 
+
+def test_each_step_reads_the_chunk_text_once(spark):
+    def text_reads(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return sum("FileScan" in line and "content#" in line for line in plan.split("\n"))
+
+    ann = annotate_chunks(spark.createDataFrame([("f", 0, None, "<page>a"), ("f", 1, None, "b</page>")], SCHEMA))
+    assert text_reads(ann) == 1
+    # Records inside one chunk and the pieces of the others.
+    assert text_reads(records_from_annotated(ann)) == 2
+
+
 # Made-up texts for the test: fragments of tags, words and non-ASCII letters in random order.
 PIECES = ["<page>", "</page>", "<pa", "ge>", "</", "x", "é", "東", " ", "\n", "<id>7</id>", "<page a=\"1\">"]
 
