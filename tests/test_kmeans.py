@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from textmill.operators.kmeans import kmeans
+from textmill.operators.kmeans import centroids, initial_assignment, kmeans
 from textmill.plans.cluster_queries import unit_entries
 from textmill.plans.feature_queries import feature_vectors
 
@@ -48,3 +49,24 @@ def test_a_chain_settles_after_many_rounds(spark):
     means = {c: np.mean([d * d for d, x in result.items() if x == c]) for c in set(result.values())}
     for d, c in result.items():
         assert abs(d * d - means[c]) <= min(abs(d * d - m) for m in means.values()) + 1e-9
+
+
+def test_a_start_from_some_documents_settles_over_all(spark, monkeypatch):
+    monkeypatch.setattr("textmill.operators.kmeans.PART_CELLS", 64)
+    rng = np.random.default_rng(5)
+    x = rng.random((120, 6)) * (rng.random((120, 6)) < 0.5) + np.eye(6)[np.arange(120) % 6]
+    rows = [(d, t, float(x[d, t])) for d, t in zip(*(i.tolist() for i in np.nonzero(x)))]
+    found = kmeans(spark.createDataFrame(rows, "doc_id long, term_id int, value double"), k=5, start_docs=30).collect()
+    labels = np.array([r.cluster for r in sorted(found)])
+    used = sorted(set(labels))
+    distance = np.stack([((x - x[labels == c].mean(axis=0)) ** 2).sum(axis=1) for c in used], axis=1)
+    assert len(found) == 120 and (distance[np.arange(120), np.searchsorted(used, labels)] <= distance.min(axis=1) + 1e-9).all()
+
+
+def test_a_round_moves_less_than_entries_times_clusters(spark):
+    entries = spark.range(400).selectExpr("id as doc_id", "explode(sequence(0, 49)) as n").selectExpr(
+        "doc_id", "cast(pmod(xxhash64(doc_id, n), 60) as int) as term_id", "1.0D + n as value").dropDuplicates(["doc_id", "term_id"])
+    vectors = entries.groupBy("doc_id").agg(F.collect_list("term_id").alias("terms"), F.collect_list("value").alias("values"))
+    start = initial_assignment(vectors, 10, 0)
+    sums = entries.join(start, "doc_id").select("cluster", "term_id", "value")
+    assert centroids(sums, dict.fromkeys(range(10), 1)).count() <= 60
