@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from textmill.operators.kmeans import centroids, initial_assignment, kmeans
-from textmill.plans.cluster_queries import unit_entries
+from textmill.plans.cluster_queries import cluster_top_terms, unit_entries
 from textmill.plans.feature_queries import feature_vectors
 
 
@@ -70,3 +70,13 @@ def test_a_round_moves_less_than_entries_times_clusters(spark):
     start = initial_assignment(vectors, 10, 0)
     sums = entries.join(start, "doc_id").select("cluster", "term_id", "value")
     assert centroids(sums, dict.fromkeys(range(10), 1)).count() <= 60
+
+
+def test_top_terms_read_the_bags_once(spark, tmp_path):
+    bags = [("f", d, d, [d % 2, 3, 2, 1]) for d in range(8)]
+    spark.createDataFrame(bags, "file_name string, row_no long, doc_id long, pairs array<int>").write.parquet(f"{tmp_path}/bag_files.parquet")
+    lines = [(f"{i}\t{term}\t8",) for i, term in enumerate("abc")]
+    spark.createDataFrame(lines, "line string").write.parquet(f"{tmp_path}/dict_lines.parquet")
+    top = cluster_top_terms(spark, str(tmp_path), k=2, top=1)
+    assert {(r.term, r.docs, round(r.lift, 6)) for r in top.collect()} <= {("a", 4, 2.0), ("b", 4, 2.0), ("c", 8, 1.0), ("a", 4, 1.0)}
+    assert not any("bag_files" in name for name in top.inputFiles())

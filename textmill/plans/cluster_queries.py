@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from textmill.operators.kmeans import kmeans
 from textmill.operators.ranking import top_k_per_group
 from textmill.plans.feature_queries import lookup_side, feature_vectors, published_dictionary
+from textmill.session import shared_dir
 
 
 def unit_entries(vectors: DataFrame) -> DataFrame:
@@ -32,17 +33,22 @@ def cluster_top_terms(spark: SparkSession, folder: str, k: int = 20, seed: int =
     of all term counts; only terms found in at least two of the cluster's
     documents (or in its only document) are ranked.
     """
-    vectors = feature_vectors(spark, folder)
-    clusters = kmeans(unit_entries(vectors), k=k, seed=seed).checkpoint(eager=True)
+    shared_dir(spark)
+    vectors = feature_vectors(spark, folder).checkpoint(eager=True)
+    clusters = kmeans(unit_entries(vectors), k=k, seed=seed)
     counts = vectors.select("doc_id", F.explode(F.arrays_zip("indices", "values")).alias("e")).select(
         "doc_id", F.col("e.indices").alias("term_id"), F.col("e.values").alias("tf")
     )
-    member = counts.join(clusters, "doc_id")
-    per_term = member.groupBy("cluster", "term_id").agg(F.sum("tf").alias("ctf"), F.count(F.lit(1)).alias("docs"))
+    per_term = (
+        counts.join(clusters, "doc_id")
+        .groupBy("cluster", "term_id")
+        .agg(F.sum("tf").alias("ctf"), F.count(F.lit(1)).alias("docs"))
+        .checkpoint(eager=True)
+    )
     sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    cluster_tot = member.groupBy("cluster").agg(F.sum("tf").alias("ctot"))
-    global_term = member.groupBy("term_id").agg(F.sum("tf").alias("gtf"))
-    global_tot = member.agg(F.sum("tf").alias("gtot")).withColumn("_k", F.lit(1))
+    cluster_tot = per_term.groupBy("cluster").agg(F.sum("ctf").alias("ctot"))
+    global_term = per_term.groupBy("term_id").agg(F.sum("ctf").alias("gtf"))
+    global_tot = per_term.agg(F.sum("ctf").alias("gtot")).withColumn("_k", F.lit(1))
     scored = (
         per_term.join(sizes, "cluster")
         .join(cluster_tot, "cluster")
