@@ -81,6 +81,14 @@ def test_each_step_reads_the_chunk_text_once(spark):
     assert text_reads(records_from_annotated(ann)) == 2
 
 
+def test_only_records_that_cross_blocks_are_put_together_from_pieces(spark):
+    text = "<page>a</page><page>b</page>"
+    chunks = spark.createDataFrame([("f", i, None, text[7 * i : 7 * i + 7]) for i in range(4)], SCHEMA)
+    whole = "content is not null and end_offset is not null"
+    assert annotate_chunks(chunks).where(whole).count() == 2
+    assert annotate_chunks(chunks, block_size=3).where(whole).count() == 1
+
+
 # Made-up texts for the test: fragments of tags, words and non-ASCII letters in random order.
 PIECES = ["<page>", "</page>", "<pa", "ge>", "</", "x", "é", "東", " ", "\n", "<id>7</id>", "<page a=\"1\">"]
 
