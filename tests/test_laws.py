@@ -69,3 +69,10 @@ def test_corpus_profile_agrees_with_the_queries(spark):
         )
         p = profile[analyser]
         assert (p.records, p.tokens, p.distinct_terms, p.dictionary_terms, p.kept_tokens, p.empty_records) == expected
+
+
+def test_profiles_with_and_without_stop_words_come_from_the_same_counts(spark):
+    rows = [("f", 1, 1, ["the", "cat", "cat"]), ("f", 2, 2, ["the"]), ("f", 3, None, ["cat", "dog"])]
+    tokens = spark.createDataFrame(rows, "dump_file string, end_offset long, doc_id long, tokens array<string>")
+    got = text_queries.profile_tokens(tokens, "default", "stop", df_threshold=1).collect()
+    assert [tuple(r) for r in got] == [("default", 3, 6, 3, 2, 4, 0), ("stop", 3, 4, 2, 1, 2, 1)]

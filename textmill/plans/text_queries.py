@@ -14,7 +14,7 @@ from textmill.functions import analysis as A
 from textmill.functions import pages as P
 from textmill.functions.bags import count_values, flat_bag, value_counts
 from textmill.operators import dictionary as D
-from textmill.operators.encoding import encode, keep_known, side_table
+from textmill.operators.encoding import encode, keep_known, mapped
 from textmill.operators.ranking import top_k_per_group
 from textmill.plans import inputs
 from textmill.plans.inputs import RECORD_KEYS
@@ -198,50 +198,37 @@ def stem_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.join(stem_df.withColumnRenamed("term", "stem"), "stem").select("stem", "terms", "df")
 
 
-def profile_tokens(tokens: DataFrame, analyser: str, df_threshold: int = D.DEFAULT_DF_THRESHOLD) -> DataFrame:
-    """One profile row of a token table ``dump_file, end_offset, doc_id, tokens``."""
-    per_record = tokens.select(
-        *RECORD_KEYS,
-        F.col("doc_id").isNotNull().alias("has_id"),
-        F.explode(value_counts("tokens")).alias("c"),
-    )
-    stats = per_record.groupBy(F.col("c.value").alias("term")).agg(
-        F.count(F.lit(1)).alias("df"),
-        F.sum("c.n").alias("total"),
-        F.sum(F.when(F.col("has_id"), F.col("c.n")).otherwise(0)).alias("total_id"),
-    )
-    frequent = stats.where(F.col("df") > df_threshold).checkpoint(eager=True)
-    a = F.lit(analyser).alias("analyser")
-    term_summary = stats.agg(
-        a, F.coalesce(F.sum("total"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct_terms")
-    )
-    dict_summary = frequent.agg(
-        a, F.count(F.lit(1)).alias("dictionary_terms"), F.coalesce(F.sum("total_id"), F.lit(0)).alias("kept_tokens")
-    )
-    side = side_table(frequent.select("term"))
-    nonempty = (
-        per_record.where("has_id")
-        .select(*RECORD_KEYS, F.col("c.value").alias("term"))
-        .join(side, "term", "left_semi")
-        .select(*RECORD_KEYS)
-        .distinct()
-        .agg(a, F.count(F.lit(1)).alias("nonempty"))
-    )
-    record_summary = tokens.agg(a, F.count(F.lit(1)).alias("records"), F.count("doc_id").alias("with_id"))
-    return (
-        record_summary.join(term_summary, "analyser")
-        .join(dict_summary, "analyser")
-        .join(nonempty, "analyser")
-        .select(
-            "analyser",
-            "records",
-            F.col("tokens").cast("bigint").alias("tokens"),
-            "distinct_terms",
-            "dictionary_terms",
-            F.col("kept_tokens").cast("bigint").alias("kept_tokens"),
-            (F.col("with_id") - F.col("nonempty")).alias("empty_records"),
+def profile_tokens(tokens: DataFrame, whole: str, stopped: str, df_threshold: int = D.DEFAULT_DF_THRESHOLD) -> DataFrame:
+    """Two profile rows of a token table ``dump_file, end_offset, doc_id, tokens``: analyser ``whole`` keeps
+    all its tokens and ``stopped`` drops the stop words.
+
+    Dropping some terms changes nothing about the others, so both rows come from the same counts.
+    """
+    zero, one, has_id = F.lit(0), F.lit(1), F.col("doc_id").isNotNull().cast("int")
+    found = tokens.select(F.explode("tokens").alias("term"), zero.alias("df"), one.alias("total"), has_id.alias("total_id"))
+    first = tokens.select(F.explode(F.array_distinct("tokens")).alias("term"), one.alias("df"), zero.alias("total"), zero.alias("total_id"))
+    stats = found.union(first).groupBy("term").agg(*(F.sum(c).alias(c) for c in ("df", "total", "total_id")))
+    stop, frequent = F.col("term").isin(A.STOP_WORDS), F.col("df") > df_threshold
+    stats = stats.select("*", stop.alias("stop"), frequent.alias("frequent")).checkpoint(eager=True)
+
+    # Whether each known token is a stop word.
+    known = mapped(tokens.where("doc_id is not null"), stats.where("frequent").select("term", F.col("stop").cast("int")), RECORD_KEYS, "tokens", "stops")
+    filled = known.agg(F.count_if(F.size("stops") > 0).alias(whole), F.count_if(F.array_contains("stops", 0)).alias(stopped))
+    records = tokens.agg(F.count(one).alias("records"), F.count("doc_id").alias("with_id")).crossJoin(filled).checkpoint(eager=True)
+
+    def row(analyser: str, terms: DataFrame) -> DataFrame:
+        summary = terms.agg(
+            F.coalesce(F.sum("total"), zero).alias("tokens"),
+            F.count(one).alias("distinct_terms"),
+            F.count_if("frequent").alias("dictionary_terms"),
+            F.coalesce(F.sum(F.when(F.col("frequent"), F.col("total_id"))), zero).alias("kept_tokens"),
         )
-    )
+        return records.crossJoin(summary).select(
+            F.lit(analyser).alias("analyser"), "records", "tokens", "distinct_terms", "dictionary_terms", "kept_tokens",
+            (F.col("with_id") - F.col(analyser)).alias("empty_records"),
+        )
+
+    return row(whole, stats).unionByName(row(stopped, stats.where("not stop")))
 
 
 def default_token_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,12 +254,8 @@ def analyser_tokens(base: DataFrame, analyser: str):
 def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Records, tokens, distinct terms, dictionary size and encoding yield per analyser."""
     base = default_token_table(spark, folder)
-    rows = None
-    for analyser in A.ANALYSERS:
-        t = base.select(*RECORD_KEYS, "doc_id", analyser_tokens(base, analyser).alias("tokens"))
-        p = profile_tokens(t, analyser)
-        rows = p if rows is None else rows.unionByName(p)
-    return rows
+    default = profile_tokens(base.select(*RECORD_KEYS, "doc_id", "tokens"), "default", "stop")
+    return default.unionByName(profile_tokens(base.select(*RECORD_KEYS, "doc_id", F.col("stems").alias("tokens")), "stem", "stemStop"))
 
 
 def top_terms_per_category(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
