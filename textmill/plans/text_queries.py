@@ -260,13 +260,10 @@ def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_terms_per_category(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Per category, the ``k`` default terms found in the most of its records."""
-    rows = inputs.records(spark, folder).select(
-        F.array_distinct(P.page_categories("record")).alias("cats"),
-        F.array_distinct(A.default_tokens("record")).alias("terms"),
-    ).where(F.size("cats") > 0)
-    pairs = rows.select(F.explode("cats").alias("category"), "terms").select(
-        "category", F.explode("terms").alias("term")
-    )
+    rows = inputs.records(spark, folder).select("record", F.array_distinct(P.page_categories("record")).alias("cats"))
+    # The terms are exploded as they are made: for a named column of them Spark would tokenise once more.
+    terms = rows.where(F.size("cats") > 0).select("cats", F.explode(F.array_distinct(A.default_tokens("record"))).alias("term"))
+    pairs = terms.select(F.explode("cats").alias("category"), "term")
     counts = pairs.groupBy("category", "term").agg(F.count(F.lit(1)).alias("df"))
     ranked = top_k_per_group(counts, ["category"], [F.col("df").desc(), F.col("term").asc()], k, F.col("term"))
     return ranked.select("category", "rank", "term", "df")
