@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from textmill.functions import analysis as A
 from textmill.functions.porter import stem
+from textmill.plans.text_queries import tokens_long_form, top_terms_per_category
 
 CASES = [
     ("The '''Quick''' [[Brown fox|foxes]] ==History==", "the quick brown fox foxes history"),
@@ -129,3 +130,10 @@ def test_safe_pattern_finds_the_same_tokens(spark):
     plain = F.regexp_extract_all(A.lower_chars("text"), F.lit(A.TOKEN_PATTERN), 0)
     row = df.select(A.default_tokens("text").alias("safe"), plain.alias("plain")).first()
     assert row["safe"] == row["plain"]
+
+
+def test_exploded_tokens_are_found_once(spark):
+    """Each record's text goes through the token pattern once, not again to look for empty records."""
+    for query in (tokens_long_form, top_terms_per_category):
+        plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_extract_all(lower(") == 1

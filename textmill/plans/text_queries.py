@@ -65,8 +65,9 @@ def tokens_custom(spark: SparkSession, folder: str, pattern: str = "[a-z]+", low
 
 def tokens_long_form(spark: SparkSession, folder: str, analyser: str = "default") -> DataFrame:
     """One row per token with its 0-based position."""
-    return _tokens_only(spark, folder, analyser).select(
-        *RECORD_KEYS, F.posexplode("tokens").alias("pos", "term")
+    # Exploding a named column of tokens would have Spark tokenise once more to drop empty records first.
+    return inputs.records(spark, folder).select(
+        *RECORD_KEYS, F.posexplode(A.analyse("record", analyser)).alias("pos", "term")
     ).select(*RECORD_KEYS, F.col("pos").cast("int").alias("pos"), "term")
 
 
