@@ -187,15 +187,16 @@ def pages_without_known_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def stem_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Stems reached from two or more distinct default terms, with the records containing any."""
-    default = _tokens_only(spark, folder, "default")
-    terms = default.select(F.explode(F.array_distinct("tokens")).alias("term")).distinct()
+    shared_dir(spark)
+    found = tokenized(spark, folder).select(F.array_distinct("tokens").alias("terms")).checkpoint(eager=True)
+    terms = found.select(F.explode("terms").alias("term")).distinct()
     stems = terms.select("term", F.element_at(A.stem_tokens(F.array("term")), 1).alias("stem"))
     groups = (
         stems.groupBy("stem")
         .agg(F.array_sort(F.collect_list("term")).alias("terms"))
         .where(F.size("terms") >= 2)
     )
-    stem_df = D.document_frequency(default.select(F.array_distinct(A.stem_tokens(F.array_distinct("tokens"))).alias("tokens")))
+    stem_df = D.document_frequency(found.select(A.stem_tokens("terms").alias("tokens")))
     return groups.join(stem_df.withColumnRenamed("term", "stem"), "stem").select("stem", "terms", "df")
 
 
