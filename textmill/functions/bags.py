@@ -85,7 +85,7 @@ def pairs_of(flat: Column | str) -> Column:
 
 def summed_pairs(flat: Column | str) -> Column:
     """Pairs of a flat array with repeated ids summed, ascending by id (null ids left out)."""
-    sorted_pairs = F.array_sort(F.filter(pairs_of(flat), lambda e: e["term_id"].isNotNull()))
+    sorted_pairs = F.sort_array(F.filter(pairs_of(flat), lambda e: e["term_id"].isNotNull()))
     return let(
         sorted_pairs,
         lambda s: let(
@@ -112,7 +112,7 @@ def bag_to_map(flat: Column | str) -> Column:
 
 def value_counts(values: Column | str) -> Column:
     """``array<struct<value, n>>``: each distinct non-null element with its count, ascending."""
-    sorted_values = F.array_sort(F.filter(_col(values), lambda x: x.isNotNull()))
+    sorted_values = F.sort_array(F.filter(_col(values), lambda x: x.isNotNull()))
     return let(
         sorted_values,
         lambda s: let(
